@@ -14,15 +14,24 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tremorlake.operators import analytics, audit, maps, regression, rows, transform
-from tremorlake.sources.tables import raw_table, stage_table
+from tremorlake.session import run_folder
+from tremorlake.sources import feed, snapshot_csv, snapshot_files
+from tremorlake.sources.snapshot_store import SnapshotStore
+from tremorlake.sources.tables import raw_table, read_table, stage_table
 
 # The rebuild the single-step jobs describe: run date, window length and the
 # load time stamped on new stage rows.
 AS_OF = _dt.date(2024, 3, 28)
 DAYS = 15
 RUN_TS = _dt.datetime(2024, 3, 28, 2, 30, 0)
+# The fetch run the extract jobs describe, and where its snapshots live.
+FETCH_DAY = _dt.date(2024, 4, 1)
+SNAPSHOT_FOLDER = "/srv/quake/data/"
+# A snapshot already in the raw table, used by the write-and-read-back job.
+SAMPLE_SNAPSHOT = "/srv/quake/data/earthquake_data_2024_03_15.csv"
 
 
 # --- stage statistics -------------------------------------------------------
@@ -202,3 +211,95 @@ def duplicate_snapshot_paths(spark: SparkSession, folder: str) -> DataFrame:
 
 def arrival_lag_report(spark: SparkSession, folder: str) -> DataFrame:
     return audit.arrival_lag_report(raw_table(spark, folder))
+
+
+# --- feed responses ---------------------------------------------------------
+
+def _docs(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "feed_docs")
+
+
+def feed_source(spark: SparkSession, folder: str) -> DataFrame:
+    return feed.feed_source(_docs(spark, folder))
+
+
+def geojson_scan(spark: SparkSession, folder: str) -> DataFrame:
+    return feed.geojson_scan(_docs(spark, folder))
+
+
+def explode_features(spark: SparkSession, folder: str) -> DataFrame:
+    return feed.explode_features(feed.geojson_scan(_docs(spark, folder)))
+
+
+def coordinate_or_zero(spark: SparkSession, folder: str) -> DataFrame:
+    return feed.coordinates_or_zero(feed.explode_features(feed.geojson_scan(_docs(spark, folder))))
+
+
+def flatten_features(spark: SparkSession, folder: str) -> DataFrame:
+    return feed.flatten_features(feed.choose_responses(_docs(spark, folder)))
+
+
+def flatten_features_strict(spark: SparkSession, folder: str) -> DataFrame:
+    chosen = feed.choose_responses(_docs(spark, folder))
+    feed.require_strict(chosen)
+    return feed.flatten_features(chosen)
+
+
+def feed_validation(spark: SparkSession, folder: str) -> DataFrame:
+    return feed.feed_validation(feed.choose_responses(_docs(spark, folder), require_all_pages=False))
+
+
+def tag_source_file(spark: SparkSession, folder: str, run_day: _dt.date = FETCH_DAY) -> DataFrame:
+    rows_ = feed.flatten_features(feed.choose_responses(_docs(spark, folder)))
+    return feed.tag_source_file(rows_, feed.snapshot_path(SNAPSHOT_FOLDER, run_day))
+
+
+def _extract(spark: SparkSession, folder: str, run_day: _dt.date, strict: bool) -> DataFrame:
+    from tremorlake.plans import etl
+    store = SnapshotStore(spark, run_folder(spark, "snapshots"))
+    path = etl.extract(store, _docs(spark, folder), SNAPSHOT_FOLDER, run_day, strict=strict).snapshot
+    return store.read(path)
+
+
+def feed_to_snapshot(spark: SparkSession, folder: str, run_day: _dt.date = FETCH_DAY) -> DataFrame:
+    return _extract(spark, folder, run_day, strict=False)
+
+
+def feed_to_snapshot_strict(spark: SparkSession, folder: str, run_day: _dt.date = FETCH_DAY) -> DataFrame:
+    return _extract(spark, folder, run_day, strict=True)
+
+
+# --- snapshot files ---------------------------------------------------------
+
+def _text(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "snapshot_text")
+
+
+def _files(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "snapshot_files")
+
+
+def csv_snapshot_scan(spark: SparkSession, folder: str) -> DataFrame:
+    return snapshot_csv.csv_snapshot_scan(_text(spark, folder))
+
+
+def snapshot_validation(spark: SparkSession, folder: str) -> DataFrame:
+    return snapshot_csv.snapshot_validation(_text(spark, folder))
+
+
+def latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    return snapshot_files.latest_snapshot(_files(spark, folder), SNAPSHOT_FOLDER)
+
+
+def snapshot_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    return snapshot_files.snapshot_inventory(_files(spark, folder), raw_table(spark, folder),
+                                             _text(spark, folder))
+
+
+def csv_snapshot_write(spark: SparkSession, folder: str, snapshot: str = SAMPLE_SNAPSHOT) -> DataFrame:
+    """Write one loaded snapshot's rows as CSV and read them back."""
+    from tremorlake.schemas import SNAPSHOT_COLUMNS
+    store = SnapshotStore(spark, run_folder(spark, "snapshots"))
+    rows_ = raw_table(spark, folder).where(F.col("file_name") == snapshot).select(*SNAPSHOT_COLUMNS)
+    store.write(rows_, snapshot)
+    return store.read(snapshot)
