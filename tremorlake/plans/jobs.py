@@ -303,3 +303,171 @@ def csv_snapshot_write(spark: SparkSession, folder: str, snapshot: str = SAMPLE_
     rows_ = raw_table(spark, folder).where(F.col("file_name") == snapshot).select(*SNAPSHOT_COLUMNS)
     store.write(rows_, snapshot)
     return store.read(snapshot)
+
+
+# --- table maintenance ------------------------------------------------------
+#
+# These jobs start from a copy of the exported tables in a new warehouse below
+# the session's checkpoint folder, run the table operation there and return
+# the table as it is afterwards.
+
+# Snapshots the reload job replaces, in order; the second has no landed lines.
+RELOAD_SNAPSHOTS = ["/srv/quake/data/earthquake_data_2024_03_28.csv",
+                    "/srv/quake/data/earthquake_data_2024_03_20.csv"]
+# The snapshot the delete job removes and the one the bulk loader appends.
+DELETED_SNAPSHOT = "/srv/quake/data/earthquake_data_2024_03_20.csv"
+BULK_SNAPSHOT = "/srv/quake/data/earthquake_data_2024_03_29.csv"
+# Run dates of the backfill job.
+BACKFILL_DATES = [_dt.date(2024, 3, 26), _dt.date(2024, 3, 27), _dt.date(2024, 3, 28)]
+
+
+def _warehouse(spark: SparkSession, folder: str, raw: bool = False, stage: bool = False,
+               stage_name: str = "quake_stage"):
+    from tremorlake.plans.warehouse import Warehouse
+    wh = Warehouse(spark, run_folder(spark, "warehouse"))
+    if raw:
+        wh.raw.import_rows(raw_table(spark, folder))
+    if stage:
+        wh.stage.import_rows(read_table(spark, folder, stage_name))
+    return wh
+
+
+def delete_by_source(spark: SparkSession, folder: str, path: str = DELETED_SNAPSHOT) -> DataFrame:
+    from tremorlake.operators.maintenance import without_source
+    return without_source(raw_table(spark, folder), path)
+
+
+def delete_by_window(spark: SparkSession, folder: str, as_of: _dt.date = AS_OF,
+                     days: int = DAYS) -> DataFrame:
+    from tremorlake.functions.time import lookback_window
+    from tremorlake.operators.maintenance import without_window
+    lo, hi = lookback_window(as_of, days)
+    return without_window(stage_table(spark, folder), lo, hi)
+
+
+def assign_ids(spark: SparkSession, folder: str, as_of: _dt.date = AS_OF, days: int = DAYS) -> DataFrame:
+    from tremorlake.operators import maintenance
+    from tremorlake.schemas import TRANSFORMED_COLUMNS
+    rows_ = maintenance.stage_rows_with_source(
+        transform.epoch_window_filter(raw_table(spark, folder), as_of, days))
+    return (maintenance.assign_ids(rows_, stage_table(spark, folder), ["_source_id"])
+            .select("id", *TRANSFORMED_COLUMNS))
+
+
+def audit_timestamp(spark: SparkSession, folder: str, as_of: _dt.date = AS_OF, days: int = DAYS,
+                    run_ts: _dt.datetime = RUN_TS) -> DataFrame:
+    from tremorlake.operators.maintenance import stamp_created_at
+    rows_ = transform.stage_transform(transform.epoch_window_filter(raw_table(spark, folder), as_of, days))
+    return stamp_created_at(rows_, run_ts)
+
+
+def replace_by_source(spark: SparkSession, folder: str) -> DataFrame:
+    from tremorlake.plans import etl
+    wh = _warehouse(spark, folder, raw=True)
+    etl.load_snapshots(wh, _text(spark, folder), RELOAD_SNAPSHOTS)
+    return wh.raw.read()
+
+
+def load_latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    from tremorlake.plans import etl
+    latest = snapshot_files.latest_snapshot(_files(spark, folder), SNAPSHOT_FOLDER).collect()
+    if not latest:
+        return raw_table(spark, folder)
+    wh = _warehouse(spark, folder, raw=True)
+    etl.load_snapshots(wh, _text(spark, folder), [latest[0]["file_name"]])
+    return wh.raw.read()
+
+
+def raw_append(spark: SparkSession, folder: str) -> DataFrame:
+    wh = _warehouse(spark, folder, raw=True)
+    rows_ = snapshot_csv.csv_snapshot_scan(_text(spark, folder))
+    wh.raw.append(rows_, snapshot_csv.LINE_KEY)
+    return wh.raw.read()
+
+
+def csv_bulk_load(spark: SparkSession, folder: str, path: str = BULK_SNAPSHOT) -> DataFrame:
+    wh = _warehouse(spark, folder, raw=True)
+    rows_ = (snapshot_csv.bulk_parse(_text(spark, folder).where(F.col("file_name") == path))
+             .withColumn("file_name", F.col("source_file")))
+    wh.raw.append(rows_, snapshot_csv.LINE_KEY)
+    return wh.raw.read()
+
+
+def stage_append(spark: SparkSession, folder: str, as_of: _dt.date = AS_OF, days: int = DAYS,
+                 run_ts: _dt.datetime = RUN_TS) -> DataFrame:
+    wh = _warehouse(spark, folder, stage=True)
+    wh.stage.append_window(raw_table(spark, folder), as_of, days, run_ts)
+    return wh.stage.read()
+
+
+def replace_window(spark: SparkSession, folder: str, as_of: _dt.date = AS_OF, days: int = DAYS,
+                   run_ts: _dt.datetime = RUN_TS) -> DataFrame:
+    wh = _warehouse(spark, folder, stage=True)
+    wh.stage.replace_window(raw_table(spark, folder), as_of, days, run_ts)
+    return wh.stage.read()
+
+
+def stage_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    from tremorlake.plans import etl
+    wh = _warehouse(spark, folder, stage=True)
+    etl.backfill(wh, raw_table(spark, folder), BACKFILL_DATES, DAYS)
+    return wh.stage.read()
+
+
+def window_rebuild_delta(spark: SparkSession, folder: str, as_of: _dt.date = AS_OF,
+                         days: int = DAYS, run_ts: _dt.datetime = RUN_TS) -> DataFrame:
+    """Rows per event date inside the window before and after a rebuild."""
+    from tremorlake.functions.time import lookback_window
+    from tremorlake.operators.maintenance import in_window
+    lo, hi = lookback_window(as_of, days)
+    window = in_window(lo, hi + _dt.timedelta(milliseconds=999))
+
+    def per_day(stage: DataFrame, name: str) -> DataFrame:
+        return (stage.where(window).groupBy(F.to_date("dt").alias("date"))
+                .agg(F.count(F.lit(1)).alias(name)))
+
+    before = per_day(stage_table(spark, folder), "before")
+    after = per_day(replace_window(spark, folder, as_of, days, run_ts), "after")
+    return (before.join(after, "date", "full")
+            .select("date", F.coalesce("before", F.lit(0)).alias("before"),
+                    F.coalesce("after", F.lit(0)).alias("after")))
+
+
+def ensure_table(spark: SparkSession, folder: str) -> DataFrame:
+    wh = _warehouse(spark, folder, stage=True)
+    wh.ensure()
+    return wh.stage.read()
+
+
+def add_missing_columns(spark: SparkSession, folder: str) -> DataFrame:
+    wh = _warehouse(spark, folder, stage=True, stage_name="stage_legacy")
+    wh.stage.add_missing_columns()
+    return wh.stage.read()
+
+
+def drop_columns(spark: SparkSession, folder: str) -> DataFrame:
+    from tremorlake.schemas import STAGE_V1_COLUMNS
+    wh = _warehouse(spark, folder, stage=True)
+    wh.stage.drop_added_columns()
+    return spark.table(wh.stage.name).select(*STAGE_V1_COLUMNS)
+
+
+def _daily(spark: SparkSession, folder: str, as_of: _dt.date, days: int, run_ts: _dt.datetime):
+    from tremorlake.plans import etl
+    wh = _warehouse(spark, folder, raw=True, stage=True)
+    store = SnapshotStore(spark, run_folder(spark, "snapshots"))
+    return wh, etl.daily_run(wh, store, _docs(spark, folder), SNAPSHOT_FOLDER, as_of, days, run_ts)
+
+
+def daily_etl_run(spark: SparkSession, folder: str, as_of: _dt.date = FETCH_DAY, days: int = DAYS,
+                  run_ts: _dt.datetime = _dt.datetime(2024, 4, 1, 2, 30)) -> DataFrame:
+    wh, _ = _daily(spark, folder, as_of, days, run_ts)
+    return wh.stage.read()
+
+
+def run_counts(spark: SparkSession, folder: str, as_of: _dt.date = FETCH_DAY, days: int = DAYS,
+               run_ts: _dt.datetime = _dt.datetime(2024, 4, 1, 2, 30)) -> DataFrame:
+    _, run = _daily(spark, folder, as_of, days, run_ts)
+    return spark.createDataFrame(
+        [(run.extracted, run.raw_deleted, run.raw_loaded, run.stage_deleted, run.staged)],
+        "extracted bigint, raw_deleted bigint, raw_loaded bigint, stage_deleted bigint, staged bigint")
