@@ -1,10 +1,10 @@
 """Order statistics and surrogate keys without a single-task step.
 
-* :func:`sequential_ids` numbers rows ``start + 1 .. start + n``.  Rows are
-  spread over hash buckets of their ordering key, numbered within each bucket
-  by a partitioned window, and shifted by the row counts of the buckets before
-  them.  No task sees more than one bucket, so one hot day or place cannot
-  land in a single task, and the numbering is the same on every recomputation.
+* :func:`sequential_ids` numbers rows ``start + 1 .. start + n`` in key
+  order.  Rows are numbered within bounded key ranges by a partitioned window
+  and shifted by the row counts of the earlier ranges, so one hot day or
+  place never lands in a single task, and the numbering is the same on every
+  recomputation.
 * :func:`exact_median` finds the middle value(s) by narrowing a value range
   with bucket counts.  The driver only ever receives bounded histograms, never
   the values themselves, whatever the table size.
@@ -24,33 +24,34 @@ _LOCAL = "_id_local"
 _OFFSET = "_id_offset"
 
 
-def _shuffle_partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+# Width of the position ranges ids are numbered in; keys are distinct within
+# their prefix, so no range holds more rows than this.
+ID_RANGE_WIDTH = 1 << 20
 
 
 def sequential_ids(df: DataFrame, order_by: Sequence[str], start: Column | int = 0,
-                   id_col: str = "id", buckets: int | None = None) -> DataFrame:
-    """Add ``id_col`` = ``start`` + a dense 1-based number per row.
-
-    ``order_by`` should be unique per row; the numbering is then deterministic
-    for a given bucket count.  ``start`` may be a scalar-subquery column such
-    as the stored maximum id.
+                   id_col: str = "id", range_width: int = ID_RANGE_WIDTH) -> DataFrame:
+    """Add ``id_col`` = ``start`` + the row's 1-based rank in ``order_by`` order.
+
+    The last ``order_by`` column is an integer position, distinct within the
+    other (prefix) columns, such as a source id or a line number.  Rows are
+    numbered inside ranges of ``range_width`` positions by a window
+    partitioned per range, then shifted by the row counts of all earlier
+    ranges.  The result equals ``start + row_number() OVER (ORDER BY
+    order_by)`` without ever ordering all rows in one task; the per-range
+    counts are small and are joined back on the window's own partitioning.
     """
-    n_buckets = buckets or max(_shuffle_partitions(df), 1)
-    keys = [F.col(c) for c in order_by]
-    with_bucket = df.withColumn(_BUCKET, F.pmod(F.xxhash64(*keys), F.lit(n_buckets)))
-    # Rows per bucket: a partial aggregate, at most n_buckets rows.
-    counts = with_bucket.groupBy(_BUCKET).agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        _BUCKET,
-        (F.sum("_n").over(Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)))
-        .alias(_OFFSET))
-    numbered = with_bucket.withColumn(
-        _LOCAL, F.row_number().over(Window.partitionBy(_BUCKET).orderBy(*keys)))
+    *prefix, position = order_by
+    range_key = [*prefix, _BUCKET]
+    with_range = df.withColumn(_BUCKET, F.floor(F.col(position) / F.lit(range_width)))
+    counts = with_range.groupBy(*range_key).agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.orderBy(*range_key).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*range_key, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias(_OFFSET))
+    numbered = with_range.withColumn(
+        _LOCAL, F.row_number().over(Window.partitionBy(*range_key).orderBy(position)))
     start_col = start if isinstance(start, Column) else F.lit(start)
-    return (numbered.join(F.broadcast(offsets), _BUCKET)
-            .withColumn(id_col, (start_col + F.coalesce(F.col(_OFFSET), F.lit(0)) + F.col(_LOCAL))
-                        .cast("long"))
+    return (numbered.join(offsets, range_key)
+            .withColumn(id_col, (start_col + F.col(_OFFSET) + F.col(_LOCAL)).cast("long"))
             .drop(_BUCKET, _LOCAL, _OFFSET))
 
 

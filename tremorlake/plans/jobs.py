@@ -471,3 +471,15 @@ def run_counts(spark: SparkSession, folder: str, as_of: _dt.date = FETCH_DAY, da
     return spark.createDataFrame(
         [(run.extracted, run.raw_deleted, run.raw_loaded, run.stage_deleted, run.staged)],
         "extracted bigint, raw_deleted bigint, raw_loaded bigint, stage_deleted bigint, staged bigint")
+
+
+# --- pages ------------------------------------------------------------------
+
+def dashboard_datasets(spark: SparkSession, folder: str) -> DataFrame:
+    from tremorlake.plans import dashboard
+    return dashboard.dashboard_datasets(stage_table(spark, folder))
+
+
+def map_datasets(spark: SparkSession, folder: str) -> DataFrame:
+    from tremorlake.plans import dashboard
+    return dashboard.map_datasets(stage_table(spark, folder))
