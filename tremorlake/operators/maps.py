@@ -143,31 +143,30 @@ def marker_cluster_tree(stage: DataFrame, max_zoom: int = MAX_CLUSTER_ZOOM,
 
     Cells halve per zoom level, so a cell at zoom ``z + 1`` lies in exactly
     one cell at zoom ``z``: its parent is ``(floor(cell_y / 2), floor(cell_x /
-    2))``.  The deepest level is aggregated from the rows once; each shallower
-    level rolls up the level below it, so every step is a small aggregate.
+    2))``.  Rows are first aggregated into cells at ``max_zoom``; each of
+    those cells is then expanded to its ancestor at every level and all levels
+    are aggregated together, so the whole tree is two aggregates.
     Columns: zoom, cell_y, cell_x, count, latitude, longitude (centroid),
     parent_y, parent_x (NULL at ``min_zoom``).
     """
     c = cluster_cell_deg(max_zoom)
-    level = (_located(stage)
-             .groupBy(F.floor(F.col("latitude") / c).alias("cell_y"),
-                      F.floor(F.col("longitude") / c).alias("cell_x"))
-             .agg(F.count(F.lit(1)).alias("count"),
-                  F.sum("latitude").alias("lat_sum"), F.sum("longitude").alias("lon_sum")))
-    levels = []
-    for zoom in range(max_zoom, min_zoom - 1, -1):
-        with_parent = (level.withColumn("zoom", F.lit(zoom))
-                       .withColumn("parent_y", F.when(F.lit(zoom > min_zoom), F.floor(F.col("cell_y") / 2)))
-                       .withColumn("parent_x", F.when(F.lit(zoom > min_zoom), F.floor(F.col("cell_x") / 2))))
-        levels.append(with_parent)
-        if zoom > min_zoom:
-            level = (with_parent.groupBy(F.col("parent_y").alias("cell_y"), F.col("parent_x").alias("cell_x"))
-                     .agg(F.sum("count").alias("count"), F.sum("lat_sum").alias("lat_sum"),
-                          F.sum("lon_sum").alias("lon_sum")))
-    out = levels[0]
-    for more in levels[1:]:
-        out = out.unionByName(more)
-    return out.select("zoom", "cell_y", "cell_x", "count",
-                      (F.col("lat_sum") / F.col("count")).alias("latitude"),
-                      (F.col("lon_sum") / F.col("count")).alias("longitude"),
-                      F.col("parent_y").cast("long"), F.col("parent_x").cast("long"))
+    leaves = (_located(stage)
+              .groupBy(F.floor(F.col("latitude") / c).alias("leaf_y"),
+                       F.floor(F.col("longitude") / c).alias("leaf_x"))
+              .agg(F.count(F.lit(1)).alias("n"),
+                   F.sum("latitude").alias("lat_sum"), F.sum("longitude").alias("lon_sum")))
+    zooms = F.sequence(F.lit(min_zoom), F.lit(max_zoom))
+    expanded = leaves.select("*", F.explode(zooms).alias("zoom"))
+    scale = F.pow(F.lit(2.0), F.lit(max_zoom) - F.col("zoom"))
+    cells = (expanded
+             .groupBy("zoom", F.floor(F.col("leaf_y") / scale).alias("cell_y"),
+                      F.floor(F.col("leaf_x") / scale).alias("cell_x"))
+             .agg(F.sum("n").alias("count"), F.sum("lat_sum").alias("lat_sum"),
+                  F.sum("lon_sum").alias("lon_sum")))
+    has_parent = F.col("zoom") > min_zoom
+    return cells.select(
+        F.col("zoom").cast("int").alias("zoom"), "cell_y", "cell_x", "count",
+        (F.col("lat_sum") / F.col("count")).alias("latitude"),
+        (F.col("lon_sum") / F.col("count")).alias("longitude"),
+        F.when(has_parent, F.floor(F.col("cell_y") / 2)).alias("parent_y"),
+        F.when(has_parent, F.floor(F.col("cell_x") / 2)).alias("parent_x"))

@@ -483,3 +483,31 @@ def dashboard_datasets(spark: SparkSession, folder: str) -> DataFrame:
 def map_datasets(spark: SparkSession, folder: str) -> DataFrame:
     from tremorlake.plans import dashboard
     return dashboard.map_datasets(stage_table(spark, folder))
+
+
+# --- streams ----------------------------------------------------------------
+
+def raw_daily_counts_streaming(spark: SparkSession, folder: str) -> DataFrame:
+    from tremorlake.streaming import live_stats
+    from tremorlake.streaming.sources import stream_table
+    run = run_folder(spark, "raw-daily-stream")
+    counts = live_stats.raw_daily_counts_stream(stream_table(spark, folder, "quake_raw"))
+    return live_stats.run_complete_to_table(spark, counts, f"{run}/result", f"{run}/checkpoint")
+
+
+def stage_stats_streaming(spark: SparkSession, folder: str) -> DataFrame:
+    from tremorlake.streaming import live_stats
+    from tremorlake.streaming.sources import stream_table
+    run = run_folder(spark, "stage-stats-stream")
+    partials = live_stats.region_partials_stream(stream_table(spark, folder, "quake_stage"))
+    return live_stats.run_complete_to_table(spark, partials, f"{run}/result", f"{run}/checkpoint",
+                                            finish=live_stats.stats_from_partials)
+
+
+def feed_docs_stream(spark: SparkSession, folder: str) -> DataFrame:
+    import uuid as _uuid
+    from tremorlake.streaming.feed_stream import FlatFeedTable, run_feed_stream
+    from tremorlake.streaming.sources import stream_table
+    run = run_folder(spark, "feed-stream")
+    table = FlatFeedTable(spark, f"tremorlake_feed_{_uuid.uuid4().hex[:12]}", f"{run}/tables")
+    return run_feed_stream(spark, stream_table(spark, folder, "feed_docs"), table, f"{run}/checkpoint")
