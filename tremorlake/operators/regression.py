@@ -32,7 +32,7 @@ def _moments(pairs: DataFrame) -> DataFrame:
 def _fit(moments: DataFrame) -> DataFrame:
     n, sxx, syy, sxy = F.col("n"), F.col("sxx"), F.col("syy"), F.col("sxy")
     ok = (n >= 2) & (sxx > 0)
-    raw_r = F.when(syy == 0, F.lit(0.0)).otherwise(sxy / F.sqrt(sxx * syy))
+    raw_r = F.when(syy == 0, F.lit(0.0)).otherwise(F.try_divide(sxy, F.sqrt(sxx * syy)))
     r = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), raw_r))
     dof = (n - 2).cast("double")
     beta = F.expr("reflect('org.apache.commons.math3.special.Beta', 'regularizedBeta', "
@@ -41,15 +41,15 @@ def _fit(moments: DataFrame) -> DataFrame:
           .when(F.col("_one_minus_r2") <= 0, F.lit(0.0))
           .otherwise(beta))
     std_err = F.when(n == 2, F.lit(0.0)).otherwise(
-        F.sqrt(F.greatest(F.lit(0.0), 1 - F.col("_r") * F.col("_r")) * syy / sxx / dof))
+        F.sqrt(F.try_divide(F.try_divide(F.greatest(F.lit(0.0), 1 - F.col("_r") * F.col("_r")) * syy, sxx), dof)))
     return (moments
             .withColumn("_r", r)
             .withColumn("_one_minus_r2", F.greatest(F.lit(0.0), 1 - F.col("_r") * F.col("_r")))
             .withColumn("_half_dof", dof / 2)
             .select(
                 "n", "x_min", "x_max",
-                F.when(ok, sxy / sxx).alias("slope"),
-                F.when(ok, F.col("my") - (sxy / sxx) * F.col("mx")).alias("intercept"),
+                F.when(ok, F.try_divide(sxy, sxx)).alias("slope"),
+                F.when(ok, F.col("my") - F.try_divide(sxy, sxx) * F.col("mx")).alias("intercept"),
                 F.when(ok, F.col("_r")).alias("r_value"),
                 F.when(ok, p).alias("p_value"),
                 F.when(ok, std_err).alias("std_err")))
