@@ -90,8 +90,12 @@ class _Table:
     def columns(self) -> list[str]:
         return self.spark.table(self.name).columns
 
+    partition_column = ""
+
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:
-        (rows.select(*self.columns()).write
+        # Group rows by target partition so each partition gets few files; the
+        # rebalance hint lets adaptive execution split a skewed partition.
+        (rows.select(*self.columns()).hint("rebalance", self.partition_column).write
          .option("partitionOverwriteMode", "dynamic")
          .insertInto(self.name, overwrite=overwrite))
 
@@ -106,6 +110,8 @@ class _Table:
 class RawTable(_Table):
     """Raw rows as loaded from snapshots, partitioned by ``file_name``."""
 
+    partition_column = "file_name"
+
     def ensure(self) -> None:
         data = [f for f in RAW.fields if f.name != "file_name"]
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} ({_ddl(data)}, file_name STRING) "
@@ -167,6 +173,8 @@ class RawTable(_Table):
 class StageTable(_Table):
     """Stage rows, partitioned by ``event_date`` = date of ``dt``."""
 
+    partition_column = "event_date"
+
     def ensure(self) -> list[str]:
         """Create the table, or add the current columns it lacks; returns those added."""
         if not self.exists():
