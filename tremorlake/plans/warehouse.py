@@ -91,11 +91,15 @@ class _Table:
         return self.spark.table(self.name).columns
 
     partition_column = ""
+    sort_column = ""
 
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:
-        # Group rows by target partition so each partition gets few files; the
-        # rebalance hint lets adaptive execution split a skewed partition.
-        (rows.select(*self.columns()).hint("rebalance", self.partition_column).write
+        # Group rows by target partition so each partition gets few files (the
+        # rebalance hint lets adaptive execution split a skewed partition), and
+        # sort them by event time so Parquet row-group statistics let time
+        # filters skip most of each file.
+        (rows.select(*self.columns()).hint("rebalance", self.partition_column)
+         .sortWithinPartitions(self.sort_column).write
          .option("partitionOverwriteMode", "dynamic")
          .insertInto(self.name, overwrite=overwrite))
 
@@ -111,6 +115,7 @@ class RawTable(_Table):
     """Raw rows as loaded from snapshots, partitioned by ``file_name``."""
 
     partition_column = "file_name"
+    sort_column = "time"
 
     def ensure(self) -> None:
         data = [f for f in RAW.fields if f.name != "file_name"]
@@ -174,6 +179,7 @@ class StageTable(_Table):
     """Stage rows, partitioned by ``event_date`` = date of ``dt``."""
 
     partition_column = "event_date"
+    sort_column = "dt"
 
     def ensure(self) -> list[str]:
         """Create the table, or add the current columns it lacks; returns those added."""

@@ -74,3 +74,29 @@ SELECT f.file_name, f.modified_at,
        coalesce(r.raw_rows, 0) AS raw_rows, coalesce(t.text_lines, 0) AS text_lines
 FROM snapshot_files f LEFT JOIN r USING (file_name) LEFT JOIN t USING (file_name)
 """
+
+
+def stored_snapshots(spark, store, folder: str) -> DataFrame:
+    """Snapshots kept in a :class:`SnapshotStore` below logical ``folder``.
+
+    A stored snapshot is a directory of part files; each part file is mapped
+    back to its snapshot (its directory, relative to the store's root) and
+    the snapshot's modification time is that of its newest part.  An absent
+    folder lists nothing.
+    """
+    from urllib.parse import urlparse
+
+    from pyspark.errors import AnalysisException
+    from pyspark.sql import types as T
+    empty = spark.createDataFrame([], T.StructType([T.StructField("file_name", T.StringType()),
+                                                    T.StructField("modified_at", T.TimestampNTZType())]))
+    try:
+        files = listing(spark, store.location(folder))
+    except AnalysisException:
+        return empty
+    root = urlparse(store.root).path.rstrip("/") + "/"
+    path = F.col("file_name")
+    relative = F.substring(path, F.locate(root, path) + len(root), 1 << 20)
+    snapshot = F.concat(F.lit("/"), F.regexp_replace(relative, "/[^/]*$", ""))
+    return (files.where(~F.substring_index(path, "/", -1).startswith("_"))
+            .groupBy(snapshot.alias("file_name")).agg(F.max("modified_at").alias("modified_at")))
