@@ -40,6 +40,8 @@ CASES = [
     (jobs.magnitude_revision_report, audit.MAGNITUDE_REVISION_REPORT_SQL),
     (jobs.duplicate_snapshot_paths, audit.DUPLICATE_SNAPSHOT_PATHS_SQL),
     (jobs.arrival_lag_report, audit.ARRIVAL_LAG_REPORT_SQL),
+    (jobs.event_catalog, audit.EVENT_CATALOG_SQL),
+    (jobs.region_daily_activity, analytics.REGION_DAILY_ACTIVITY_SQL),
 ]
 
 

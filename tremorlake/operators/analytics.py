@@ -296,3 +296,16 @@ ANALYSIS_SCHEMA = T.StructType([
     T.StructField("latitude", T.DoubleType()), T.StructField("longitude", T.DoubleType()),
     T.StructField("depth", T.DoubleType()),
 ])
+
+
+def region_daily_activity(stage: DataFrame) -> DataFrame:
+    """Rows per region and calendar date (NULL region or dt left out)."""
+    return (stage.where(F.col("region").isNotNull() & F.col("dt").isNotNull())
+            .groupBy("region", event_date(F.col("dt")).alias("date"))
+            .agg(F.count(F.lit(1)).alias("count")))
+
+
+REGION_DAILY_ACTIVITY_SQL = """
+SELECT region, CAST(dt AS DATE) AS date, count(*) AS count FROM quake_stage
+WHERE region IS NOT NULL AND dt IS NOT NULL GROUP BY 1, 2
+"""

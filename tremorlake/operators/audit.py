@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tremorlake.functions.time import epoch_ms_to_date
-from tremorlake.functions.values import clean
+from tremorlake.functions.values import clean, usable
 
 EVENT_KEY = ["time", "place", "longitude", "latitude", "depth"]
 
@@ -97,3 +97,27 @@ f AS (SELECT time, min(run_date) AS first_run FROM d WHERE run_date IS NOT NULL
 SELECT CAST(datediff('day', CAST(make_timestamp(time * 1000) AS DATE), first_run) AS INTEGER) AS lag_days,
        count(*) AS events FROM f GROUP BY 1
 """
+
+
+def event_catalog(raw: DataFrame) -> DataFrame:
+    """One row per distinct event, deduplicated explicitly.
+
+    ``copies`` counts its raw rows and ``snapshots`` the distinct files they
+    came from; ``latest_id`` is the copy loaded last (ids grow in load order)
+    and ``latest_magnitude`` the magnitude of the last-loaded copy that has
+    one (NaN counts as missing), so revised magnitudes resolve to the newest.
+    """
+    return (raw.groupBy(*EVENT_KEY)
+            .agg(F.count(F.lit(1)).alias("copies"),
+                 F.count_distinct("file_name").alias("snapshots"),
+                 F.max("id").alias("latest_id"),
+                 F.max_by(clean(F.col("magnitude")),
+                          F.when(usable(F.col("magnitude")), F.col("id"))).alias("latest_magnitude")))
+
+
+EVENT_CATALOG_SQL = """
+SELECT time, place, longitude, latitude, depth, count(*) AS copies, count(DISTINCT file_name) AS snapshots,
+       max(id) AS latest_id,
+       arg_max(CASE WHEN CAST(magnitude AS VARCHAR) IN ('nan', '-nan') THEN NULL ELSE magnitude END, id) AS latest_magnitude
+FROM quake_raw GROUP BY time, place, longitude, latitude, depth
+"""

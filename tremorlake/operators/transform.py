@@ -27,13 +27,16 @@ def epoch_window_filter(raw: DataFrame, as_of: _dt.date, days: int) -> DataFrame
 def enforce_text_limit(rows: DataFrame, limit: int = TEXT_LIMIT) -> DataFrame:
     """Fail the job on a region or place longer than ``limit`` characters.
 
-    The check is a filter, so it runs wherever the rows are computed and
-    cannot be pruned away; a failed write therefore never commits.
+    The check is part of the ``region`` and ``place`` projections, so the
+    parsed text is computed once per row (codegen shares the common
+    subexpressions), and any job that produces those columns, such as a
+    table write, fails before it commits.
     """
     too_long = (F.length("region") > limit) | (F.length("place") > limit)
-    return rows.where(F.when(too_long, F.raise_error(F.concat(
-        F.lit(f"region or place longer than {limit} characters: "),
-        F.coalesce(F.col("place"), F.lit(""))))).otherwise(F.lit(True)))
+    fail = F.raise_error(F.concat(F.lit(f"region or place longer than {limit} characters: "),
+                                  F.coalesce(F.col("place"), F.lit(""))))
+    return (rows.withColumn("region", F.when(too_long, fail).otherwise(F.col("region")))
+            .withColumn("place", F.when(too_long, fail).otherwise(F.col("place"))))
 
 
 def stage_transform(window_rows: DataFrame) -> DataFrame:

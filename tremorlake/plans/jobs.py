@@ -511,3 +511,13 @@ def feed_docs_stream(spark: SparkSession, folder: str) -> DataFrame:
     run = run_folder(spark, "feed-stream")
     table = FlatFeedTable(spark, f"tremorlake_feed_{_uuid.uuid4().hex[:12]}", f"{run}/tables")
     return run_feed_stream(spark, stream_table(spark, folder, "feed_docs"), table, f"{run}/checkpoint")
+
+
+# --- further reports --------------------------------------------------------
+
+def event_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    return audit.event_catalog(raw_table(spark, folder))
+
+
+def region_daily_activity(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.region_daily_activity(stage_table(spark, folder))
