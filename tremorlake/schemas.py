@@ -1,6 +1,6 @@
 """Schemas of the feed, the snapshot CSV and the two tables.
 
-PostgreSQL ``FLOAT`` is eight bytes, so every measurement is ``DoubleType``.
+Measurements are eight-byte floating point, so every one is ``DoubleType``.
 Columns are always resolved by name: the stage table has existed in two
 layouts, and ``created_at`` sits in different positions in them.
 """
