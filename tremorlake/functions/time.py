@@ -44,6 +44,11 @@ def epoch_ms_to_second(ms: Column) -> Column:
                   F.timestamp_add("MILLISECOND", whole, _epoch()))
 
 
+def ntz_literal(value: _dt.datetime) -> Column:
+    """A zone-less timestamp literal, independent of every time zone setting."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def timestamp_to_epoch_ms(ts: Column) -> Column:
     """Inverse of :func:`epoch_ms_to_timestamp` for ``TIMESTAMP_NTZ`` input."""
     return F.timestamp_diff("MILLISECOND", _epoch(), ts)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tremorlake.functions.place import place_name, place_region
-from tremorlake.functions.time import epoch_ms_to_timestamp
+from tremorlake.functions.time import epoch_ms_to_timestamp, ntz_literal
 from tremorlake.functions.values import clean
 from tremorlake.operators.ranking import max_id, sequential_ids
 from tremorlake.operators.transform import enforce_text_limit
@@ -31,8 +31,7 @@ def without_source(raw: DataFrame, path: str) -> DataFrame:
 
 def in_window(lo: _dt.datetime, hi: _dt.datetime) -> Column:
     """``lo <= dt <= hi``, false (never NULL) for a NULL ``dt``."""
-    return F.coalesce(F.col("dt").between(F.lit(lo).cast("timestamp_ntz"), F.lit(hi).cast("timestamp_ntz")),
-                      F.lit(False))
+    return F.coalesce(F.col("dt").between(ntz_literal(lo), ntz_literal(hi)), F.lit(False))
 
 
 def without_window(stage: DataFrame, lo: _dt.datetime, hi: _dt.datetime) -> DataFrame:
@@ -60,7 +59,7 @@ def assign_ids(rows: DataFrame, existing: DataFrame, order_by: list[str]) -> Dat
 
 def stamp_created_at(rows: DataFrame, run_ts: _dt.datetime | None = None) -> DataFrame:
     """Set ``created_at`` to the run's load time (the current time if none)."""
-    ts = F.lit(run_ts).cast("timestamp_ntz") if run_ts is not None else F.localtimestamp()
+    ts = ntz_literal(run_ts) if run_ts is not None else F.localtimestamp()
     return rows.withColumn("created_at", ts)
 
 
