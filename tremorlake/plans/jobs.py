@@ -402,8 +402,9 @@ def stage_append(spark: SparkSession, folder: str, as_of: _dt.date = AS_OF, days
 
 def replace_window(spark: SparkSession, folder: str, as_of: _dt.date = AS_OF, days: int = DAYS,
                    run_ts: _dt.datetime = RUN_TS) -> DataFrame:
+    from tremorlake.plans import etl
     wh = _warehouse(spark, folder, stage=True)
-    wh.stage.replace_window(raw_table(spark, folder), as_of, days, run_ts)
+    etl.rebuild_window(wh, raw_table(spark, folder), as_of, days, run_ts)
     return wh.stage.read()
 
 

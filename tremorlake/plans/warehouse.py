@@ -19,7 +19,7 @@ import datetime as _dt
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tremorlake.functions.time import lookback_window
@@ -153,11 +153,14 @@ class RawTable(_Table):
         current = self.read()
         deleted = current.where(F.col("file_name").isin(paths)).count()
         numbered = maintenance.assign_ids(rows.where(F.col("file_name").isin(paths)), current, order_by)
-        staging = self.wh.staged(maintenance.raw_rows(numbered), "raw_reload")
+        observed = Observation("raw_reload")
+        content = maintenance.raw_rows(numbered).observe(
+            observed, F.count(F.lit(1)).alias("loaded"), F.collect_set("file_name").alias("paths"))
+        staging = self.wh.staged(content, "raw_reload")
         try:
             staged = self.spark.table(staging)
-            present = {r[0] for r in staged.select("file_name").distinct().collect()}
-            loaded = staged.count()
+            present = set(observed.get["paths"])
+            loaded = observed.get["loaded"]
             if present:
                 self._insert(staged, overwrite=True)
             for path in paths:
@@ -254,14 +257,19 @@ class StageTable(_Table):
         current = self.read()
         touched = current.where(F.to_date("dt").between(F.lit(dates[0]), F.lit(dates[-1])))
         window = maintenance.in_window(lo, hi_exact)
-        deleted = touched.where(window).count()
-        survivors = touched.where(~window)
+        # Counts are observed while the staging table is written, not by
+        # separate jobs: rows deleted from the window, rows added, dates kept.
+        before = Observation("window_before")
+        after = Observation("window_after")
+        survivors = touched.observe(before, F.count_if(window).alias("deleted")).where(~window)
         fresh = self.fresh_rows(raw, as_of, days, run_ts).select(*STAGE_COLUMNS)
-        staging = self.wh.staged(self._with_partition(survivors.unionByName(fresh)), "stage_window")
+        content = (self._with_partition(survivors.unionByName(fresh))
+                   .observe(after, F.count_if(window).alias("added"),
+                            F.collect_set("event_date").alias("dates")))
+        staging = self.wh.staged(content, "stage_window")
         try:
             staged = self.spark.table(staging)
-            added = staged.where(window).count()
-            present = {r[0] for r in staged.select("event_date").distinct().collect()}
+            present = set(after.get["dates"])
             if present:
                 self._insert(staged, overwrite=True)
             for day in dates:
@@ -269,7 +277,7 @@ class StageTable(_Table):
                     self._clear_partition("event_date", f"DATE {_quote(day.isoformat())}")
         finally:
             self.wh.drop_staged(staging)
-        return WindowRun(deleted, added)
+        return WindowRun(before.get["deleted"], after.get["added"])
 
     def add_missing_columns(self) -> list[str]:
         """Rewrite the table in the current layout; old rows read NULL."""
