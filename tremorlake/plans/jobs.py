@@ -12,15 +12,24 @@ job accepts them as keyword arguments.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tremorlake.operators import analytics, audit, maps, regression, rows, transform
+from tremorlake.functions.time import lookback_window
+from tremorlake.operators import analytics, audit, maintenance, maps, regression, rows, transform
+from tremorlake.operators.maintenance import in_window, stamp_created_at, without_source, without_window
+from tremorlake.plans import dashboard, etl
+from tremorlake.plans.warehouse import Warehouse
+from tremorlake.schemas import SNAPSHOT_COLUMNS, STAGE_V1_COLUMNS, TRANSFORMED_COLUMNS
 from tremorlake.session import run_folder
 from tremorlake.sources import feed, snapshot_csv, snapshot_files
 from tremorlake.sources.snapshot_store import SnapshotStore
 from tremorlake.sources.tables import raw_table, read_table, stage_table
+from tremorlake.streaming import live_stats
+from tremorlake.streaming.feed_stream import FlatFeedTable, run_feed_stream
+from tremorlake.streaming.sources import stream_table
 
 # The rebuild the single-step jobs describe: run date, window length and the
 # load time stamped on new stage rows.
@@ -255,7 +264,6 @@ def tag_source_file(spark: SparkSession, folder: str, run_day: _dt.date = FETCH_
 
 
 def _extract(spark: SparkSession, folder: str, run_day: _dt.date, strict: bool) -> DataFrame:
-    from tremorlake.plans import etl
     store = SnapshotStore(spark, run_folder(spark, "snapshots"))
     path = etl.extract(store, _docs(spark, folder), SNAPSHOT_FOLDER, run_day, strict=strict).snapshot
     return store.read(path)
@@ -298,7 +306,6 @@ def snapshot_inventory(spark: SparkSession, folder: str) -> DataFrame:
 
 def csv_snapshot_write(spark: SparkSession, folder: str, snapshot: str = SAMPLE_SNAPSHOT) -> DataFrame:
     """Write one loaded snapshot's rows as CSV and read them back."""
-    from tremorlake.schemas import SNAPSHOT_COLUMNS
     store = SnapshotStore(spark, run_folder(spark, "snapshots"))
     rows_ = raw_table(spark, folder).where(F.col("file_name") == snapshot).select(*SNAPSHOT_COLUMNS)
     store.write(rows_, snapshot)
@@ -323,7 +330,6 @@ BACKFILL_DATES = [_dt.date(2024, 3, 26), _dt.date(2024, 3, 27), _dt.date(2024, 3
 
 def _warehouse(spark: SparkSession, folder: str, raw: bool = False, stage: bool = False,
                stage_name: str = "quake_stage"):
-    from tremorlake.plans.warehouse import Warehouse
     wh = Warehouse(spark, run_folder(spark, "warehouse"))
     if raw:
         wh.raw.import_rows(raw_table(spark, folder))
@@ -333,21 +339,16 @@ def _warehouse(spark: SparkSession, folder: str, raw: bool = False, stage: bool
 
 
 def delete_by_source(spark: SparkSession, folder: str, path: str = DELETED_SNAPSHOT) -> DataFrame:
-    from tremorlake.operators.maintenance import without_source
     return without_source(raw_table(spark, folder), path)
 
 
 def delete_by_window(spark: SparkSession, folder: str, as_of: _dt.date = AS_OF,
                      days: int = DAYS) -> DataFrame:
-    from tremorlake.functions.time import lookback_window
-    from tremorlake.operators.maintenance import without_window
     lo, hi = lookback_window(as_of, days)
     return without_window(stage_table(spark, folder), lo, hi)
 
 
 def assign_ids(spark: SparkSession, folder: str, as_of: _dt.date = AS_OF, days: int = DAYS) -> DataFrame:
-    from tremorlake.operators import maintenance
-    from tremorlake.schemas import TRANSFORMED_COLUMNS
     rows_ = maintenance.stage_rows_with_source(
         transform.epoch_window_filter(raw_table(spark, folder), as_of, days))
     return (maintenance.assign_ids(rows_, stage_table(spark, folder), ["_source_id"])
@@ -356,20 +357,17 @@ def assign_ids(spark: SparkSession, folder: str, as_of: _dt.date = AS_OF, days:
 
 def audit_timestamp(spark: SparkSession, folder: str, as_of: _dt.date = AS_OF, days: int = DAYS,
                     run_ts: _dt.datetime = RUN_TS) -> DataFrame:
-    from tremorlake.operators.maintenance import stamp_created_at
     rows_ = transform.stage_transform(transform.epoch_window_filter(raw_table(spark, folder), as_of, days))
     return stamp_created_at(rows_, run_ts)
 
 
 def replace_by_source(spark: SparkSession, folder: str) -> DataFrame:
-    from tremorlake.plans import etl
     wh = _warehouse(spark, folder, raw=True)
     etl.load_snapshots(wh, _text(spark, folder), RELOAD_SNAPSHOTS)
     return wh.raw.read()
 
 
 def load_latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    from tremorlake.plans import etl
     latest = snapshot_files.latest_snapshot(_files(spark, folder), SNAPSHOT_FOLDER).collect()
     if not latest:
         return raw_table(spark, folder)
@@ -402,14 +400,12 @@ def stage_append(spark: SparkSession, folder: str, as_of: _dt.date = AS_OF, days
 
 def replace_window(spark: SparkSession, folder: str, as_of: _dt.date = AS_OF, days: int = DAYS,
                    run_ts: _dt.datetime = RUN_TS) -> DataFrame:
-    from tremorlake.plans import etl
     wh = _warehouse(spark, folder, stage=True)
     etl.rebuild_window(wh, raw_table(spark, folder), as_of, days, run_ts)
     return wh.stage.read()
 
 
 def stage_backfill(spark: SparkSession, folder: str) -> DataFrame:
-    from tremorlake.plans import etl
     wh = _warehouse(spark, folder, stage=True)
     etl.backfill(wh, raw_table(spark, folder), BACKFILL_DATES, DAYS)
     return wh.stage.read()
@@ -418,8 +414,6 @@ def stage_backfill(spark: SparkSession, folder: str) -> DataFrame:
 def window_rebuild_delta(spark: SparkSession, folder: str, as_of: _dt.date = AS_OF,
                          days: int = DAYS, run_ts: _dt.datetime = RUN_TS) -> DataFrame:
     """Rows per event date inside the window before and after a rebuild."""
-    from tremorlake.functions.time import lookback_window
-    from tremorlake.operators.maintenance import in_window
     lo, hi = lookback_window(as_of, days)
     window = in_window(lo, hi + _dt.timedelta(milliseconds=999))
 
@@ -447,14 +441,12 @@ def add_missing_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_columns(spark: SparkSession, folder: str) -> DataFrame:
-    from tremorlake.schemas import STAGE_V1_COLUMNS
     wh = _warehouse(spark, folder, stage=True)
     wh.stage.drop_added_columns()
     return spark.table(wh.stage.name).select(*STAGE_V1_COLUMNS)
 
 
 def _daily(spark: SparkSession, folder: str, as_of: _dt.date, days: int, run_ts: _dt.datetime):
-    from tremorlake.plans import etl
     wh = _warehouse(spark, folder, raw=True, stage=True)
     store = SnapshotStore(spark, run_folder(spark, "snapshots"))
     return wh, etl.daily_run(wh, store, _docs(spark, folder), SNAPSHOT_FOLDER, as_of, days, run_ts)
@@ -477,28 +469,22 @@ def run_counts(spark: SparkSession, folder: str, as_of: _dt.date = FETCH_DAY, da
 # --- pages ------------------------------------------------------------------
 
 def dashboard_datasets(spark: SparkSession, folder: str) -> DataFrame:
-    from tremorlake.plans import dashboard
     return dashboard.dashboard_datasets(stage_table(spark, folder))
 
 
 def map_datasets(spark: SparkSession, folder: str) -> DataFrame:
-    from tremorlake.plans import dashboard
     return dashboard.map_datasets(stage_table(spark, folder))
 
 
 # --- streams ----------------------------------------------------------------
 
 def raw_daily_counts_streaming(spark: SparkSession, folder: str) -> DataFrame:
-    from tremorlake.streaming import live_stats
-    from tremorlake.streaming.sources import stream_table
     run = run_folder(spark, "raw-daily-stream")
     counts = live_stats.raw_daily_counts_stream(stream_table(spark, folder, "quake_raw"))
     return live_stats.run_complete_to_table(spark, counts, f"{run}/result", f"{run}/checkpoint")
 
 
 def stage_stats_streaming(spark: SparkSession, folder: str) -> DataFrame:
-    from tremorlake.streaming import live_stats
-    from tremorlake.streaming.sources import stream_table
     run = run_folder(spark, "stage-stats-stream")
     partials = live_stats.region_partials_stream(stream_table(spark, folder, "quake_stage"))
     return live_stats.run_complete_to_table(spark, partials, f"{run}/result", f"{run}/checkpoint",
@@ -506,11 +492,8 @@ def stage_stats_streaming(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feed_docs_stream(spark: SparkSession, folder: str) -> DataFrame:
-    import uuid as _uuid
-    from tremorlake.streaming.feed_stream import FlatFeedTable, run_feed_stream
-    from tremorlake.streaming.sources import stream_table
     run = run_folder(spark, "feed-stream")
-    table = FlatFeedTable(spark, f"tremorlake_feed_{_uuid.uuid4().hex[:12]}", f"{run}/tables")
+    table = FlatFeedTable(spark, f"tremorlake_feed_{uuid.uuid4().hex[:12]}", f"{run}/tables")
     return run_feed_stream(spark, stream_table(spark, folder, "feed_docs"), table, f"{run}/checkpoint")
 
 
