@@ -30,6 +30,8 @@ DASHBOARD_PANELS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "map_markers": maps.map_markers,
     "marker_popup": maps.marker_popup,
     "marker_clusters": maps.marker_clusters,
+    "peak_day": analytics.peak_day,
+    "region_activity": analytics.region_activity,
     "top_regions": analytics.top_regions,
     "dashboard_summary": analytics.dashboard_summary,
 }
