@@ -125,3 +125,10 @@ def test_daily_run_counts_add_up(spark, tiny):
 def test_backfill_reruns_are_stable(spark, tiny):
     first = _rows(jobs.stage_backfill(spark, tiny))
     assert _rows(jobs.stage_backfill(spark, tiny)) == first
+
+
+def test_recent_rows_from_partitions_equal_full_top_k(spark, tiny):
+    from tremorlake.operators.analytics import recent_events
+    wh = _warehouse(spark, tiny, stage=True)
+    for n in (1, 7, 500, 10_000):
+        assert _rows(wh.stage.recent(n), drop=()) == _rows(recent_events(wh.stage.read(), n), drop=())

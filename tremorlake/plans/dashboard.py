@@ -82,6 +82,16 @@ def dashboard_datasets(stage: DataFrame, limit: int | None = RECENT_ROWS) -> Dat
     return as_long(panels(frame, DASHBOARD_PANELS))
 
 
+def dashboard_from_table(stage_table, limit: int = RECENT_ROWS) -> DataFrame:
+    """Every dashboard panel over the newest rows of a stored stage table.
+
+    ``stage_table`` is a :class:`~tremorlake.plans.warehouse.StageTable`; its
+    date partitions let the newest rows be found without a full scan.
+    """
+    frame = stage_table.recent(limit).cache()
+    return as_long(panels(frame, DASHBOARD_PANELS))
+
+
 def map_datasets(stage: DataFrame, limit: int | None = None) -> DataFrame:
     """The map page's panels (whole table by default), stacked."""
     frame = analysis_frame(stage, limit)

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tremorlake.functions.time import lookback_window
 from tremorlake.operators import maintenance
 from tremorlake.operators.transform import epoch_window_filter
-from tremorlake.schemas import RAW, STAGE, STAGE_COLUMNS, STAGE_V2_ADDED, TRANSFORMED_COLUMNS
+from tremorlake.schemas import ANALYSIS_COLUMNS, RAW, STAGE, STAGE_COLUMNS, STAGE_V2_ADDED, TRANSFORMED_COLUMNS
 
 def _sql_type(data_type) -> str:
     return data_type.simpleString().upper()
@@ -279,6 +279,28 @@ class StageTable(_Table):
             self.wh.drop_staged(staging)
         return WindowRun(before.get["deleted"], after.get["added"])
 
+    def recent(self, n: int = 500) -> DataFrame:
+        """The newest ``n`` rows (NULL ``dt`` first, ties by id), reading few partitions.
+
+        Row counts per ``event_date`` come from Parquet footers; only the
+        NULL-date partition and the newest dates that can hold the answer are
+        then scanned, instead of ordering the whole table.
+        """
+        table = self.spark.table(self.name)
+        counts = table.groupBy("event_date").count().orderBy(F.desc_nulls_first("event_date")).collect()
+        keep, seen = [], 0
+        for row in counts:
+            keep.append(row["event_date"])
+            seen += row["count"]
+            if seen >= n:
+                break
+        dated = [d for d in keep if d is not None]
+        wanted = F.col("event_date").isin(dated) if dated else F.lit(False)
+        if None in keep:
+            wanted = wanted | F.col("event_date").isNull()
+        return (table.where(wanted).orderBy(F.desc_nulls_first("dt"), F.desc("id")).limit(n)
+                .select("id", *ANALYSIS_COLUMNS))
+
     def add_missing_columns(self) -> list[str]:
         """Rewrite the table in the current layout; old rows read NULL."""
         present = self.columns()
