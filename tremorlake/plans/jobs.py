@@ -46,126 +46,156 @@ SAMPLE_SNAPSHOT = "/srv/quake/data/earthquake_data_2024_03_15.csv"
 # --- stage statistics -------------------------------------------------------
 
 def stage_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Row count, mean and max magnitude, first and last time, region count of the stage table."""
     return analytics.stage_stats(stage_table(spark, folder))
 
 
 def region_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact number of distinct regions in the stage table."""
     return analytics.region_count(stage_table(spark, folder))
 
 
 def region_count_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """HyperLogLog estimate of the region count, for very large stage tables."""
     return analytics.region_count_approx(stage_table(spark, folder))
 
 
 def magnitude_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """19-bin magnitude histogram between 20 even edges from minimum to maximum."""
     return analytics.magnitude_histogram(stage_table(spark, folder))
 
 
 def magnitude_center(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact mean and median magnitude."""
     return analytics.magnitude_center(stage_table(spark, folder))
 
 
 def magnitude_center_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact mean and approximate median magnitude, in one pass."""
     return analytics.magnitude_center_approx(stage_table(spark, folder))
 
 
 def magnitude_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """The histogram bins, each carrying the mean and median the chart marks."""
     return analytics.magnitude_distribution(stage_table(spark, folder))
 
 
 def daily_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Stage rows per calendar date; days without rows are absent."""
     return analytics.daily_counts(stage_table(spark, folder))
 
 
 def daily_moving_avg(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily counts with a trailing three-row moving average."""
     return analytics.daily_moving_avg(stage_table(spark, folder))
 
 
 def peak_day(spark: SparkSession, folder: str) -> DataFrame:
+    """The busiest date (earliest on a tie)."""
     return analytics.peak_day(stage_table(spark, folder))
 
 
 def daily_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily counts, moving average and a flag on the peak day."""
     return analytics.daily_trend(stage_table(spark, folder))
 
 
 def recent_events(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest 500 stage rows, the frame the dashboard analyses."""
     return analytics.recent_events(stage_table(spark, folder))
 
 
 def region_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Stage rows per region."""
     return analytics.region_activity(stage_table(spark, folder))
 
 
 def top_regions(spark: SparkSession, folder: str) -> DataFrame:
+    """The three most frequent regions, ranked."""
     return analytics.top_regions(stage_table(spark, folder))
 
 
 def top_regions_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The top regions joined with ', ' for the summary table."""
     return analytics.top_regions_text(stage_table(spark, folder))
 
 
 def dashboard_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """The dashboard's summary table in one row."""
     return analytics.dashboard_summary(stage_table(spark, folder))
 
 
 def depth_magnitude_regression(spark: SparkSession, folder: str) -> DataFrame:
+    """Least-squares fit of magnitude on depth with r, p-value and standard error."""
     return regression.depth_magnitude_regression(stage_table(spark, folder))
 
 
 def regression_line(spark: SparkSession, folder: str) -> DataFrame:
+    """End points of the fitted depth-magnitude line, with r squared."""
     return regression.regression_line(stage_table(spark, folder))
 
 
 # --- per-row projections ----------------------------------------------------
 
 def scatter_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Depth against magnitude, one point per row, sized by magnitude."""
     return rows.scatter_points(stage_table(spark, folder))
 
 
 def event_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Calendar date of each stage row."""
     return rows.event_dates(stage_table(spark, folder))
 
 
 def format_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Event times in the three text formats used by files and pages."""
     return rows.format_dates(stage_table(spark, folder))
 
 
 def format_fixed2(spark: SparkSession, folder: str) -> DataFrame:
+    """Magnitude and depth with exactly two decimals."""
     return rows.format_measurements(stage_table(spark, folder))
 
 
 def magnitude_class(spark: SparkSession, folder: str) -> DataFrame:
+    """Marker colour class of each row."""
     return rows.magnitude_classes(stage_table(spark, folder))
 
 
 def stage_time_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Stage rows whose stored time differs from their raw epoch time."""
     return rows.stage_time_audit(stage_table(spark, folder))
 
 
 def epoch_ms_to_timestamp(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct raw time as a millisecond timestamp."""
     return rows.epoch_times(raw_table(spark, folder))
 
 
 def epoch_ms_to_second(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct raw time truncated to whole seconds."""
     return rows.epoch_seconds(raw_table(spark, folder))
 
 
 def parse_place(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct raw place with its region and place parts."""
     return rows.parsed_places(raw_table(spark, folder))
 
 
 def length_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw rows whose parsed region or place exceeds the stage column limit."""
     return rows.length_violations(raw_table(spark, folder))
 
 
 def epoch_window_filter(spark: SparkSession, folder: str, as_of: _dt.date = AS_OF,
                         days: int = DAYS) -> DataFrame:
+    """Raw rows in the rebuild window (time truncated to seconds)."""
     return transform.epoch_window_filter(raw_table(spark, folder), as_of, days)
 
 
 def stage_transform(spark: SparkSession, folder: str, as_of: _dt.date = AS_OF,
                     days: int = DAYS) -> DataFrame:
+    """The window's raw rows as stage rows."""
     return transform.stage_transform(
         transform.epoch_window_filter(raw_table(spark, folder), as_of, days))
 
@@ -173,52 +203,64 @@ def stage_transform(spark: SparkSession, folder: str, as_of: _dt.date = AS_OF,
 # --- map layers -------------------------------------------------------------
 
 def heat_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Magnitude-weighted points of the heat layer."""
     return maps.heat_points(stage_table(spark, folder))
 
 
 def heat_grid(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and summed magnitude per 2.5-degree cell."""
     return maps.heat_grid(stage_table(spark, folder))
 
 
 def map_markers(spark: SparkSession, folder: str) -> DataFrame:
+    """One marker per row with position and colour."""
     return maps.map_markers(stage_table(spark, folder))
 
 
 def marker_popup(spark: SparkSession, folder: str) -> DataFrame:
+    """HTML popup text of each marker."""
     return maps.marker_popup(stage_table(spark, folder))
 
 
 def map_center(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact median latitude and longitude."""
     return maps.map_center(stage_table(spark, folder))
 
 
 def map_center_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median latitude and longitude, in one pass."""
     return maps.map_center_approx(stage_table(spark, folder))
 
 
 def marker_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Markers merged per grid cell at zoom 3, with centroids."""
     return maps.marker_clusters(stage_table(spark, folder))
 
 
 def marker_cluster_tree(spark: SparkSession, folder: str) -> DataFrame:
+    """Grid clusters at every zoom level, linked to their parent cells."""
     return maps.marker_cluster_tree(stage_table(spark, folder))
 
 
 # --- raw-table audits -------------------------------------------------------
 
 def event_copies_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How many events have each number of raw copies."""
     return audit.event_copies_report(raw_table(spark, folder))
 
 
 def magnitude_revision_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Events whose raw copies carry different magnitudes."""
     return audit.magnitude_revision_report(raw_table(spark, folder))
 
 
 def duplicate_snapshot_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """Snapshot names loaded from more than one folder."""
     return audit.duplicate_snapshot_paths(raw_table(spark, folder))
 
 
 def arrival_lag_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Events per number of days until their first snapshot."""
     return audit.arrival_lag_report(raw_table(spark, folder))
 
 
@@ -229,36 +271,44 @@ def _docs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feed_source(spark: SparkSession, folder: str) -> DataFrame:
+    """The usable response chosen for every slice page; fails if a page has none."""
     return feed.feed_source(_docs(spark, folder))
 
 
 def geojson_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Every status-200 response parsed into the feed schema."""
     return feed.geojson_scan(_docs(spark, folder))
 
 
 def explode_features(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per feature of every parsed response."""
     return feed.explode_features(feed.geojson_scan(_docs(spark, folder)))
 
 
 def coordinate_or_zero(spark: SparkSession, folder: str) -> DataFrame:
+    """Longitude, latitude and depth per feature, 0 where the array is short."""
     return feed.coordinates_or_zero(feed.explode_features(feed.geojson_scan(_docs(spark, folder))))
 
 
 def flatten_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Flat event rows of the chosen responses."""
     return feed.flatten_features(feed.choose_responses(_docs(spark, folder)))
 
 
 def flatten_features_strict(spark: SparkSession, folder: str) -> DataFrame:
+    """Flat event rows, failing on the first feature missing a key."""
     chosen = feed.choose_responses(_docs(spark, folder))
     feed.require_strict(chosen)
     return feed.flatten_features(chosen)
 
 
 def feed_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Malformed features of the chosen responses, with a reason each."""
     return feed.feed_validation(feed.choose_responses(_docs(spark, folder), require_all_pages=False))
 
 
 def tag_source_file(spark: SparkSession, folder: str, run_day: _dt.date = FETCH_DAY) -> DataFrame:
+    """Flat event rows tagged with the run's snapshot path."""
     rows_ = feed.flatten_features(feed.choose_responses(_docs(spark, folder)))
     return feed.tag_source_file(rows_, feed.snapshot_path(SNAPSHOT_FOLDER, run_day))
 
@@ -270,10 +320,12 @@ def _extract(spark: SparkSession, folder: str, run_day: _dt.date, strict: bool)
 
 
 def feed_to_snapshot(spark: SparkSession, folder: str, run_day: _dt.date = FETCH_DAY) -> DataFrame:
+    """The run's snapshot CSV as written and read back."""
     return _extract(spark, folder, run_day, strict=False)
 
 
 def feed_to_snapshot_strict(spark: SparkSession, folder: str, run_day: _dt.date = FETCH_DAY) -> DataFrame:
+    """The strict extract: no snapshot at all if any feature is malformed."""
     return _extract(spark, folder, run_day, strict=True)
 
 
@@ -288,18 +340,22 @@ def _files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def csv_snapshot_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Well-formed landed snapshot lines as typed rows."""
     return snapshot_csv.csv_snapshot_scan(_text(spark, folder))
 
 
 def snapshot_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed snapshot lines that cannot be loaded, with a reason each."""
     return snapshot_csv.snapshot_validation(_text(spark, folder))
 
 
 def latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """The snapshot file with the newest modification time."""
     return snapshot_files.latest_snapshot(_files(spark, folder), SNAPSHOT_FOLDER)
 
 
 def snapshot_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """Each snapshot file with its run date, loaded rows and waiting lines."""
     return snapshot_files.snapshot_inventory(_files(spark, folder), raw_table(spark, folder),
                                              _text(spark, folder))
 
@@ -339,16 +395,19 @@ def _warehouse(spark: SparkSession, folder: str, raw: bool = False, stage: bool
 
 
 def delete_by_source(spark: SparkSession, folder: str, path: str = DELETED_SNAPSHOT) -> DataFrame:
+    """The raw table without the rows of one snapshot file."""
     return without_source(raw_table(spark, folder), path)
 
 
 def delete_by_window(spark: SparkSession, folder: str, as_of: _dt.date = AS_OF,
                      days: int = DAYS) -> DataFrame:
+    """The stage table without the rows of the rebuild window."""
     lo, hi = lookback_window(as_of, days)
     return without_window(stage_table(spark, folder), lo, hi)
 
 
 def assign_ids(spark: SparkSession, folder: str, as_of: _dt.date = AS_OF, days: int = DAYS) -> DataFrame:
+    """New stage rows numbered above every stored id."""
     rows_ = maintenance.stage_rows_with_source(
         transform.epoch_window_filter(raw_table(spark, folder), as_of, days))
     return (maintenance.assign_ids(rows_, stage_table(spark, folder), ["_source_id"])
@@ -357,17 +416,20 @@ def assign_ids(spark: SparkSession, folder: str, as_of: _dt.date = AS_OF, days:
 
 def audit_timestamp(spark: SparkSession, folder: str, as_of: _dt.date = AS_OF, days: int = DAYS,
                     run_ts: _dt.datetime = RUN_TS) -> DataFrame:
+    """New stage rows stamped with the run's load time."""
     rows_ = transform.stage_transform(transform.epoch_window_filter(raw_table(spark, folder), as_of, days))
     return stamp_created_at(rows_, run_ts)
 
 
 def replace_by_source(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw table after reloading two snapshots file by file."""
     wh = _warehouse(spark, folder, raw=True)
     etl.load_snapshots(wh, _text(spark, folder), RELOAD_SNAPSHOTS)
     return wh.raw.read()
 
 
 def load_latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw table after reloading the most recently modified snapshot."""
     latest = snapshot_files.latest_snapshot(_files(spark, folder), SNAPSHOT_FOLDER).collect()
     if not latest:
         return raw_table(spark, folder)
@@ -377,6 +439,7 @@ def load_latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def raw_append(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw table after appending every landed snapshot line, without dedup."""
     wh = _warehouse(spark, folder, raw=True)
     rows_ = snapshot_csv.csv_snapshot_scan(_text(spark, folder))
     wh.raw.append(rows_, snapshot_csv.LINE_KEY)
@@ -384,6 +447,7 @@ def raw_append(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def csv_bulk_load(spark: SparkSession, folder: str, path: str = BULK_SNAPSHOT) -> DataFrame:
+    """The raw table after the positional bulk load, which fails on a bad line."""
     wh = _warehouse(spark, folder, raw=True)
     rows_ = (snapshot_csv.bulk_parse(_text(spark, folder).where(F.col("file_name") == path))
              .withColumn("file_name", F.col("source_file")))
@@ -393,6 +457,7 @@ def csv_bulk_load(spark: SparkSession, folder: str, path: str = BULK_SNAPSHOT) -
 
 def stage_append(spark: SparkSession, folder: str, as_of: _dt.date = AS_OF, days: int = DAYS,
                  run_ts: _dt.datetime = RUN_TS) -> DataFrame:
+    """The stage table after appending the window's rows without a delete."""
     wh = _warehouse(spark, folder, stage=True)
     wh.stage.append_window(raw_table(spark, folder), as_of, days, run_ts)
     return wh.stage.read()
@@ -400,12 +465,14 @@ def stage_append(spark: SparkSession, folder: str, as_of: _dt.date = AS_OF, days
 
 def replace_window(spark: SparkSession, folder: str, as_of: _dt.date = AS_OF, days: int = DAYS,
                    run_ts: _dt.datetime = RUN_TS) -> DataFrame:
+    """The stage table after rebuilding the window from raw."""
     wh = _warehouse(spark, folder, stage=True)
     etl.rebuild_window(wh, raw_table(spark, folder), as_of, days, run_ts)
     return wh.stage.read()
 
 
 def stage_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """The stage table after rebuilding three run dates in order."""
     wh = _warehouse(spark, folder, stage=True)
     etl.backfill(wh, raw_table(spark, folder), BACKFILL_DATES, DAYS)
     return wh.stage.read()
@@ -429,18 +496,21 @@ def window_rebuild_delta(spark: SparkSession, folder: str, as_of: _dt.date = AS_
 
 
 def ensure_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The stage table after creating missing tables and columns."""
     wh = _warehouse(spark, folder, stage=True)
     wh.ensure()
     return wh.stage.read()
 
 
 def add_missing_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """The old-layout stage table rewritten with depth and raw_time."""
     wh = _warehouse(spark, folder, stage=True, stage_name="stage_legacy")
     wh.stage.add_missing_columns()
     return wh.stage.read()
 
 
 def drop_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """The stage table rewritten in the old layout."""
     wh = _warehouse(spark, folder, stage=True)
     wh.stage.drop_added_columns()
     return spark.table(wh.stage.name).select(*STAGE_V1_COLUMNS)
@@ -454,12 +524,14 @@ def _daily(spark: SparkSession, folder: str, as_of: _dt.date, days: int, run_ts:
 
 def daily_etl_run(spark: SparkSession, folder: str, as_of: _dt.date = FETCH_DAY, days: int = DAYS,
                   run_ts: _dt.datetime = _dt.datetime(2024, 4, 1, 2, 30)) -> DataFrame:
+    """The stage table after one daily run: extract, load, rebuild."""
     wh, _ = _daily(spark, folder, as_of, days, run_ts)
     return wh.stage.read()
 
 
 def run_counts(spark: SparkSession, folder: str, as_of: _dt.date = FETCH_DAY, days: int = DAYS,
                run_ts: _dt.datetime = _dt.datetime(2024, 4, 1, 2, 30)) -> DataFrame:
+    """Row counts of each step of one daily run."""
     _, run = _daily(spark, folder, as_of, days, run_ts)
     return spark.createDataFrame(
         [(run.extracted, run.raw_deleted, run.raw_loaded, run.stage_deleted, run.staged)],
@@ -469,22 +541,26 @@ def run_counts(spark: SparkSession, folder: str, as_of: _dt.date = FETCH_DAY, da
 # --- pages ------------------------------------------------------------------
 
 def dashboard_datasets(spark: SparkSession, folder: str) -> DataFrame:
+    """Every dashboard panel over the newest 500 rows, stacked."""
     return dashboard.dashboard_datasets(stage_table(spark, folder))
 
 
 def map_datasets(spark: SparkSession, folder: str) -> DataFrame:
+    """Every map panel over the whole stage table, stacked."""
     return dashboard.map_datasets(stage_table(spark, folder))
 
 
 # --- streams ----------------------------------------------------------------
 
 def raw_daily_counts_streaming(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw rows per event date, kept by a stream over the raw table."""
     run = run_folder(spark, "raw-daily-stream")
     counts = live_stats.raw_daily_counts_stream(stream_table(spark, folder, "quake_raw"))
     return live_stats.run_complete_to_table(spark, counts, f"{run}/result", f"{run}/checkpoint")
 
 
 def stage_stats_streaming(spark: SparkSession, folder: str) -> DataFrame:
+    """Stage statistics kept by a stream over the stage table."""
     run = run_folder(spark, "stage-stats-stream")
     partials = live_stats.region_partials_stream(stream_table(spark, folder, "quake_stage"))
     return live_stats.run_complete_to_table(spark, partials, f"{run}/result", f"{run}/checkpoint",
@@ -492,6 +568,7 @@ def stage_stats_streaming(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feed_docs_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Flat event rows kept by a stream of feed responses."""
     run = run_folder(spark, "feed-stream")
     table = FlatFeedTable(spark, f"tremorlake_feed_{uuid.uuid4().hex[:12]}", f"{run}/tables")
     return run_feed_stream(spark, stream_table(spark, folder, "feed_docs"), table, f"{run}/checkpoint")
@@ -500,8 +577,10 @@ def feed_docs_stream(spark: SparkSession, folder: str) -> DataFrame:
 # --- further reports --------------------------------------------------------
 
 def event_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per distinct raw event with copies and latest magnitude."""
     return audit.event_catalog(raw_table(spark, folder))
 
 
 def region_daily_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Stage rows per region and calendar date."""
     return analytics.region_daily_activity(stage_table(spark, folder))
