@@ -4,7 +4,7 @@ import pytest
 
 from tremorlake.operators import maintenance
 from tremorlake.plans import jobs
-from tremorlake.sources import snapshot_files
+from tremorlake.sources import feed, snapshot_files
 
 from compare import assert_same
 
@@ -24,6 +24,7 @@ CASES = [
     (jobs.stage_backfill, maintenance.STAGE_BACKFILL_SQL),
     (jobs.window_rebuild_delta, maintenance.WINDOW_REBUILD_DELTA_SQL),
     (jobs.latest_snapshot, snapshot_files.LATEST_SNAPSHOT_SQL),
+    (jobs.feed_source, feed.FEED_SOURCE_SQL),
     (jobs.snapshot_inventory, snapshot_files.SNAPSHOT_INVENTORY_SQL),
 ]
 
