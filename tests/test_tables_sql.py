@@ -4,7 +4,7 @@ import pytest
 
 from tremorlake.operators import maintenance
 from tremorlake.plans import jobs
-from tremorlake.sources import feed, snapshot_files
+from tremorlake.sources import feed, snapshot_csv, snapshot_files
 
 from compare import assert_same
 
@@ -25,6 +25,8 @@ CASES = [
     (jobs.window_rebuild_delta, maintenance.WINDOW_REBUILD_DELTA_SQL),
     (jobs.latest_snapshot, snapshot_files.LATEST_SNAPSHOT_SQL),
     (jobs.feed_source, feed.FEED_SOURCE_SQL),
+    (jobs.csv_snapshot_scan, snapshot_csv.CSV_SNAPSHOT_SCAN_SQL),
+    (jobs.snapshot_validation, snapshot_csv.SNAPSHOT_VALIDATION_SQL),
     (jobs.snapshot_inventory, snapshot_files.SNAPSHOT_INVENTORY_SQL),
 ]
 
