@@ -27,6 +27,9 @@ CASES = [
     (jobs.feed_source, feed.FEED_SOURCE_SQL),
     (jobs.csv_snapshot_scan, snapshot_csv.CSV_SNAPSHOT_SCAN_SQL),
     (jobs.snapshot_validation, snapshot_csv.SNAPSHOT_VALIDATION_SQL),
+    (jobs.raw_append, snapshot_csv.RAW_APPEND_SQL),
+    (jobs.replace_by_source, snapshot_csv.REPLACE_BY_SOURCE_SQL),
+    (jobs.load_latest_snapshot, snapshot_csv.LOAD_LATEST_SNAPSHOT_SQL),
     (jobs.snapshot_inventory, snapshot_files.SNAPSHOT_INVENTORY_SQL),
 ]
 
