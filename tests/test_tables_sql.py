@@ -1,4 +1,4 @@
-"""Table jobs against their reference SQL, ids included."""
+"""Table, snapshot and feed jobs against their reference SQL, ids included."""
 
 import pytest
 
@@ -25,6 +25,13 @@ CASES = [
     (jobs.window_rebuild_delta, maintenance.WINDOW_REBUILD_DELTA_SQL),
     (jobs.latest_snapshot, snapshot_files.LATEST_SNAPSHOT_SQL),
     (jobs.feed_source, feed.FEED_SOURCE_SQL),
+    (jobs.flatten_features, feed.FLATTEN_FEATURES_SQL),
+    (jobs.tag_source_file, feed.TAG_SOURCE_FILE_SQL),
+    (jobs.feed_to_snapshot, feed.FEED_TO_SNAPSHOT_SQL),
+    (jobs.feed_docs_stream, feed.FLATTEN_FEATURES_SQL),
+    (jobs.explode_features, feed.EXPLODE_FEATURES_SQL),
+    (jobs.coordinate_or_zero, feed.COORDINATE_OR_ZERO_SQL),
+    (jobs.feed_validation, feed.FEED_VALIDATION_SQL),
     (jobs.csv_snapshot_scan, snapshot_csv.CSV_SNAPSHOT_SCAN_SQL),
     (jobs.snapshot_validation, snapshot_csv.SNAPSHOT_VALIDATION_SQL),
     (jobs.raw_append, snapshot_csv.RAW_APPEND_SQL),
