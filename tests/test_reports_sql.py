@@ -42,6 +42,8 @@ CASES = [
     (jobs.arrival_lag_report, audit.ARRIVAL_LAG_REPORT_SQL),
     (jobs.event_catalog, audit.EVENT_CATALOG_SQL),
     (jobs.region_daily_activity, analytics.REGION_DAILY_ACTIVITY_SQL),
+    (jobs.marker_popup, maps.MARKER_POPUP_SQL),
+    (jobs.magnitude_distribution, analytics.MAGNITUDE_DISTRIBUTION_SQL),
 ]
 
 

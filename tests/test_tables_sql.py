@@ -3,8 +3,8 @@
 import pytest
 
 from tremorlake.operators import maintenance
-from tremorlake.plans import jobs
-from tremorlake.sources import feed, snapshot_csv, snapshot_files
+from tremorlake.plans import etl, jobs
+from tremorlake.sources import feed, snapshot_csv, snapshot_files, snapshot_store
 
 from compare import assert_same
 
@@ -32,6 +32,8 @@ CASES = [
     (jobs.explode_features, feed.EXPLODE_FEATURES_SQL),
     (jobs.coordinate_or_zero, feed.COORDINATE_OR_ZERO_SQL),
     (jobs.feed_validation, feed.FEED_VALIDATION_SQL),
+    (jobs.csv_snapshot_write, snapshot_store.CSV_SNAPSHOT_WRITE_SQL),
+    (jobs.run_counts, etl.RUN_COUNTS_SQL),
     (jobs.csv_snapshot_scan, snapshot_csv.CSV_SNAPSHOT_SCAN_SQL),
     (jobs.snapshot_validation, snapshot_csv.SNAPSHOT_VALIDATION_SQL),
     (jobs.raw_append, snapshot_csv.RAW_APPEND_SQL),
@@ -49,3 +51,17 @@ def test_matches_reference_sql(spark, sf001, job, sql):
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference_sql_on_odd_rows(spark, odd, job, sql):
     assert_same(job(spark, odd), odd, sql)
+
+
+def test_cluster_tree_matches_sql(spark, sf001):
+    """Centroids are sums of per-cell sums, so they agree up to float summation order."""
+    from compare import duckdb_rows
+    from tremorlake.operators import maps
+    cols, expected = duckdb_rows(sf001, maps.MARKER_CLUSTER_TREE_SQL)
+    want = {r[:3]: r[3:] for r in expected}
+    got = {tuple(r)[:3]: tuple(r)[3:] for r in jobs.marker_cluster_tree(spark, sf001).collect()}
+    assert got.keys() == want.keys()
+    for key, (count, lat, lon, py, px) in got.items():
+        w = want[key]
+        assert (count, py, px) == (w[0], w[3], w[4]), key
+        assert lat == pytest.approx(w[1], abs=1e-9) and lon == pytest.approx(w[2], abs=1e-9), key

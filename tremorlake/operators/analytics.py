@@ -309,3 +309,9 @@ REGION_DAILY_ACTIVITY_SQL = """
 SELECT region, CAST(dt AS DATE) AS date, count(*) AS count FROM quake_stage
 WHERE region IS NOT NULL AND dt IS NOT NULL GROUP BY 1, 2
 """
+
+
+MAGNITUDE_DISTRIBUTION_SQL = f"""
+WITH h AS ({MAGNITUDE_HISTOGRAM_SQL}), c AS ({MAGNITUDE_CENTER_SQL})
+SELECT h.bin, h.lower, h.upper, h.count, c.mean, c.median FROM h, c
+"""

@@ -170,3 +170,34 @@ def marker_cluster_tree(stage: DataFrame, max_zoom: int = MAX_CLUSTER_ZOOM,
         (F.col("lon_sum") / F.col("count")).alias("longitude"),
         F.when(has_parent, F.floor(F.col("cell_y") / 2)).alias("parent_y"),
         F.when(has_parent, F.floor(F.col("cell_x") / 2)).alias("parent_x"))
+
+
+def _escape_sql(x: str) -> str:
+    return (f"replace(replace(replace(replace(replace({x}, '&', '&amp;'), '<', '&lt;'), '>', '&gt;'), "
+            f"'\"', '&quot;'), '''', '&#x27;')")
+
+
+def _fixed2_sql(x: str) -> str:
+    return f"CASE WHEN CAST({x} AS VARCHAR) NOT IN ('nan', '-nan') THEN printf('%.2f', {x}) END"
+
+
+MARKER_POPUP_SQL = (
+    "SELECT id, '<b>Location:</b> ' || coalesce(" + _escape_sql("place") + ", 'n/a') || '<br>' || "
+    "'<b>Region:</b> ' || coalesce(" + _escape_sql("region") + ", 'n/a') || '<br>' || "
+    "'<b>Date:</b> ' || coalesce(strftime(dt, '%Y-%m-%d %H:%M:%S'), 'n/a') || '<br>' || "
+    "'<b>Magnitude:</b> ' || coalesce(" + _fixed2_sql("magnitude") + ", 'n/a') || '<br>' || "
+    "'<b>Depth:</b> ' || coalesce(" + _fixed2_sql("depth") + ", 'n/a') || ' km' AS popup FROM quake_stage")
+
+MARKER_CLUSTER_TREE_SQL = """
+WITH l AS (SELECT floor(latitude / (90.0 / 65536)) AS ly, floor(longitude / (90.0 / 65536)) AS lx, latitude, longitude
+           FROM quake_stage
+           WHERE latitude IS NOT NULL AND CAST(latitude AS VARCHAR) NOT IN ('nan', '-nan')
+             AND longitude IS NOT NULL AND CAST(longitude AS VARCHAR) NOT IN ('nan', '-nan')),
+z AS (SELECT CAST(t.z AS INTEGER) AS zoom, CAST(floor(ly / pow(2, 16 - t.z)) AS BIGINT) AS cell_y,
+             CAST(floor(lx / pow(2, 16 - t.z)) AS BIGINT) AS cell_x, latitude, longitude
+      FROM l, range(0, 17) t(z))
+SELECT zoom, cell_y, cell_x, count(*) AS count, avg(latitude) AS latitude, avg(longitude) AS longitude,
+       CASE WHEN zoom > 0 THEN CAST(floor(cell_y / 2) AS BIGINT) END AS parent_y,
+       CASE WHEN zoom > 0 THEN CAST(floor(cell_x / 2) AS BIGINT) END AS parent_x
+FROM z GROUP BY zoom, cell_y, cell_x
+"""
