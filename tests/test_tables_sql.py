@@ -34,6 +34,7 @@ CASES = [
     (jobs.feed_validation, feed.FEED_VALIDATION_SQL),
     (jobs.csv_snapshot_write, snapshot_store.CSV_SNAPSHOT_WRITE_SQL),
     (jobs.run_counts, etl.RUN_COUNTS_SQL),
+    (jobs.daily_etl_run, etl.DAILY_ETL_RUN_SQL),
     (jobs.csv_snapshot_scan, snapshot_csv.CSV_SNAPSHOT_SCAN_SQL),
     (jobs.snapshot_validation, snapshot_csv.SNAPSHOT_VALIDATION_SQL),
     (jobs.raw_append, snapshot_csv.RAW_APPEND_SQL),

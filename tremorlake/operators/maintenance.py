@@ -121,13 +121,17 @@ def _window_sql(as_of: _dt.date, days: int) -> tuple[int, int, str, str]:
     return lo_ms, hi_ms, f"TIMESTAMP '{lo:%Y-%m-%d %H:%M:%S}'", f"TIMESTAMP '{hi:%Y-%m-%d %H:%M:%S}.999'"
 
 
-def _transformed_sql(as_of: _dt.date, days: int) -> str:
+def _transformed_from_sql(source: str, as_of: _dt.date, days: int) -> str:
     lo_ms, hi_ms, _, _ = _window_sql(as_of, days)
     return (f"SELECT id AS source_id, make_timestamp(time * 1000) AS dt, {_region_sql('raw_place')} AS region, "
             f"{_place_sql('raw_place')} AS place, {_clean_sql('magnitude')} AS magnitude, "
             f"{_clean_sql('latitude')} AS latitude, {_clean_sql('longitude')} AS longitude, "
             f"{_clean_sql('depth')} AS depth, time AS raw_time "
-            f"FROM (SELECT *, place AS raw_place FROM quake_raw WHERE time BETWEEN {lo_ms} AND {hi_ms})")
+            f"FROM (SELECT *, place AS raw_place FROM {source} WHERE time BETWEEN {lo_ms} AND {hi_ms})")
+
+
+def _transformed_sql(as_of: _dt.date, days: int) -> str:
+    return _transformed_from_sql("quake_raw", as_of, days)
 
 
 _STAGE_COLS = "id, dt, region, place, magnitude, latitude, longitude, depth, raw_time, created_at"
