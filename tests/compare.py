@@ -26,6 +26,10 @@ def duckdb_rows(folder: str, sql: str, extra_views: dict[str, str] | None = None
 def _norm(v, places: int):
     if v is None:
         return None
+    if isinstance(v, dict):
+        return tuple(_norm(x, places) for x in v.values())
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x, places) for x in v)
     if isinstance(v, bool):
         return v
     if isinstance(v, decimal.Decimal):

@@ -32,6 +32,7 @@ CASES = [
     (jobs.explode_features, feed.EXPLODE_FEATURES_SQL),
     (jobs.coordinate_or_zero, feed.COORDINATE_OR_ZERO_SQL),
     (jobs.feed_validation, feed.FEED_VALIDATION_SQL),
+    (jobs.geojson_scan, feed.GEOJSON_SCAN_SQL),
     (jobs.csv_snapshot_write, snapshot_store.CSV_SNAPSHOT_WRITE_SQL),
     (jobs.run_counts, etl.RUN_COUNTS_SQL),
     (jobs.daily_etl_run, etl.DAILY_ETL_RUN_SQL),
