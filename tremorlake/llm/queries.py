@@ -2,9 +2,17 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tremorlake.llm import (boilerplate_lines, byte_bpe, chat_format, contamination, language_id, language_model,
+                            licenses, near_duplicates, token_counts, vector_search)
+
 
-from tremorlake.llm import near_duplicates
+def _ranks(name: str = "byte_bpe_multi_50k.tiktoken") -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -14,3 +22,67 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Group documents whose three-word shingles are at least 85 % alike."""
     return near_duplicates.near_duplicate_groups(_table(spark, folder, "documents"), shingle_words=3, threshold=0.85)
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's token ids and of the bytes that the ids decode to."""
+    decoded = byte_bpe.decode(byte_bpe.encode(_table(spark, folder, "documents"), _ranks()), _ranks())
+    return decoded.select("doc_id", (F.length("token_ids") / 4).cast("long").alias("n_tokens"),
+                          F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of every document under a unigram model."""
+    return token_counts.count_tokens(_table(spark, folder, "documents"), _ranks())
+
+
+def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document by a model trained on six sevenths of them."""
+    docs = _table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    scored = language_model.score(docs, language_model.train(docs.where(~held_out)))
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def documents_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that its source repeats on more than 8 % of its documents."""
+    return boilerplate_lines.without_boilerplate(_table(spark, folder, "documents"))
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that contain benchmark items, with the items."""
+    return contamination.contaminated(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document; the source stands for the host."""
+    return language_id.identify(_table(spark, folder, "documents"), keep=["doc_id", "lang"])
+
+
+def page_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every web page, from its text, its lang attribute and its address."""
+    text = F.regexp_replace(F.regexp_replace("html", r"(?s)<(script|style)\b.*?</\1>", " "), r"<[^>]*>", " ")
+    pages = _table(spark, folder, "pages").select(
+        "page_id", F.parse_url("url", F.lit("HOST")).alias("host"), text.alias("text"),
+        F.lower(F.regexp_extract("html", r"""(?i)<html[^>]*\blang=["']?([a-z]+)""", 1)).alias("declared"))
+    return language_id.identify(pages, declared_col="declared", host_col="host", keep=["page_id", "host", "declared"])
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one, by whole-number inner product."""
+    return vector_search.nearest(_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def formatted_conversations(conversations: DataFrame) -> DataFrame:
+    """Format conversations given as rows of turns, and digest what is read back from the result."""
+    records = chat_format.turn_records(conversations)
+    read = chat_format.read_back(chat_format.formatted(chat_format.canonical_turns(records)))
+    turns = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return read.select("conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(turns, 256).alias("turns_sha256"),
+                       F.char_length("loss_text").cast("long").alias("loss_chars"), F.sha2("loss_text", 256).alias("loss_sha256"),
+                       "formatted_chars")
+
+
+def file_licenses(files: DataFrame) -> DataFrame:
+    """Licence of every file, given as rows (doc_id, path, text)."""
+    return licenses.scan(files, id_col="doc_id")
