@@ -56,7 +56,7 @@ def _trigrams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 def trigram_model(docs: DataFrame, text_col: str, declared_col: str, languages: Sequence[str]) -> np.ndarray:
-    """Log probability of each trigram bucket in each language, by add-one counts.
+    """Log probability of each trigram bucket in each language; unseen ones count as a hundredth.
 
     It learns from all rows whose declared language is one of the languages. The
     table that comes to the driver has one number for each bucket and language.
@@ -75,7 +75,7 @@ def trigram_model(docs: DataFrame, text_col: str, declared_col: str, languages:
         cells = np.flatnonzero(totals)
         yield pa.RecordBatch.from_arrays([pa.array(cells.astype(np.int32)), pa.array(totals[cells])], ["cell", "n"])
 
-    counts = np.ones(len(languages) * TRIGRAM_BUCKETS)
+    counts = np.full(len(languages) * TRIGRAM_BUCKETS, 0.01)
     for cell, n in known.mapInArrow(count, "cell int, n long").groupBy("cell").agg(F.sum("n")).toLocalIterator():
         counts[cell] += n
     counts = counts.reshape(len(languages), TRIGRAM_BUCKETS)
