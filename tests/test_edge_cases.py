@@ -102,10 +102,10 @@ def test_center_skips_missing(spark):
 def test_exact_median_by_bucket_narrowing(spark):
     values = [float(v) * 0.37 - 1000 for v in range(20_001)]
     df = spark.createDataFrame([(v,) for v in values], "x double")
-    assert exact_median(df, "x", max_collect=100, buckets=16) == sorted(values)[10_000]
+    assert exact_median(df, "x", buckets=16) == sorted(values)[10_000]
     df2 = spark.createDataFrame([(v,) for v in values[:-1]], "x double")
     s = sorted(values[:-1])
-    assert exact_median(df2, "x", max_collect=100, buckets=16) == (s[9_999] + s[10_000]) / 2
+    assert exact_median(df2, "x", buckets=16) == (s[9_999] + s[10_000]) / 2
 
 
 def test_moving_average_and_peak(spark):

@@ -6,7 +6,7 @@
   place never lands in a single task, and the numbering is the same on every
   recomputation.
 * :func:`exact_median` finds the middle value(s) by narrowing a value range
-  with bucket counts.  The driver only ever receives bounded histograms, never
+  with bucket counts, by the same steps at every size.  The driver only ever receives bounded histograms, never
   the values themselves, whatever the table size.
 """
 
@@ -50,9 +50,12 @@ def sequential_ids(df: DataFrame, order_by: Sequence[str], start: Column | int =
     numbered = with_range.withColumn(
         _LOCAL, F.row_number().over(Window.partitionBy(*range_key).orderBy(position)))
     start_col = start if isinstance(start, Column) else F.lit(start)
-    return (numbered.join(offsets, range_key)
+    # Keys may be NULL, and rows with a NULL key get ids like all others.
+    offsets = offsets.toDF(*(f"_id_key{i}" for i in range(len(range_key))), _OFFSET)
+    same = [F.col(name).eqNullSafe(F.col(f"_id_key{i}")) for i, name in enumerate(range_key)]
+    return (numbered.join(offsets, same)
             .withColumn(id_col, (start_col + F.col(_OFFSET) + F.col(_LOCAL)).cast("long"))
-            .drop(_BUCKET, _LOCAL, _OFFSET))
+            .drop(_BUCKET, _LOCAL, _OFFSET, *(f"_id_key{i}" for i in range(len(range_key)))))
 
 
 def max_id(table: DataFrame, id_col: str = "id") -> Column:
@@ -60,57 +63,42 @@ def max_id(table: DataFrame, id_col: str = "id") -> Column:
     return table.agg(F.coalesce(F.max(id_col), F.lit(0)).cast("long")).scalar()
 
 
-def exact_median(values: DataFrame, col: str, max_collect: int = 50_000,
-                 buckets: int = 4096) -> float | None:
+def exact_median(values: DataFrame, col: str, buckets: int = 4096) -> float | None:
     """Exact median of the usable (non-NULL, non-NaN) values of ``col``.
 
     The middle value, or the mean of the two middle values for an even count.
-    When the column has few distinct values their counts are aggregated on the
-    cluster and read directly; otherwise each pass counts rows per value bucket
-    and keeps the bucket holding the middle rank, until it is small enough.
+    Each pass counts rows per value bucket and keeps the bucket that holds the
+    middle rank, until that bucket holds one value.  Infinite values count at
+    either end.
     """
     v = values.select(F.col(col).cast("double").alias("v")).where(usable(F.col("v")))
-    head = v.agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi"),
-                 F.approx_count_distinct("v").alias("d")).first()
-    n = head["n"]
-    if not n:
+    inf = F.lit(float("inf"))
+    head = v.agg(F.count("*").alias("n"), F.count_if(F.col("v") == -inf).alias("low"), F.count_if(F.col("v") == inf).alias("high"),
+                 F.min(F.when(F.abs("v") < inf, F.col("v"))).alias("least"),
+                 F.max(F.when(F.abs("v") < inf, F.col("v"))).alias("most")).first()
+    if not head["n"]:
         return None
-    ranks = sorted({(n - 1) // 2, n // 2})
-    picked = [_value_at_rank(v, r, head["lo"], head["hi"], 0, head["d"], max_collect, buckets)
-              for r in ranks]
-    return picked[0] if len(picked) == 1 else (picked[0] + picked[1]) / 2.0
 
+    def at(rank: int) -> float:
+        if rank < head["low"]:
+            return float("-inf")
+        if rank >= head["n"] - head["high"]:
+            return float("inf")
+        return _value_at_rank(v, rank - head["low"], head["least"], head["most"], buckets)
 
-def _value_at_rank(v: DataFrame, rank: int, lo: float, hi: float, below: int,
-                   distinct_estimate: int, max_collect: int, buckets: int) -> float:
-    """The value at 0-based ``rank`` among values in ``[lo, hi]``.
+    lower, upper = (head["n"] - 1) // 2, head["n"] // 2
+    return at(lower) if lower == upper else (at(lower) + at(upper)) / 2.0
 
-    ``below`` is the number of values smaller than ``lo``.
-    """
-    while True:
-        if lo == hi:
-            return lo
-        in_range = v.where(F.col("v").between(lo, hi))
-        if distinct_estimate <= max_collect // 2:
-            rows = (in_range.groupBy("v").agg(F.count(F.lit(1)).alias("c"))
-                    .orderBy("v").collect())
-            seen = below
-            for row in rows:
-                seen += row["c"]
-                if seen > rank:
-                    return row["v"]
-            raise AssertionError("rank outside the counted range")
-        width = (hi - lo) / buckets
-        bucket = F.least(F.floor((F.col("v") - F.lit(lo)) / F.lit(width)), F.lit(buckets - 1))
-        hist = (in_range.groupBy(bucket.alias("b"))
-                .agg(F.count(F.lit(1)).alias("c"), F.min("v").alias("lo"), F.max("v").alias("hi"),
-                     F.approx_count_distinct("v").alias("d"))
-                .orderBy("b").collect())
-        seen = below
+
+def _value_at_rank(v: DataFrame, rank: int, lo: float, hi: float, buckets: int) -> float:
+    """The value at 0-based ``rank`` among the values in ``[lo, hi]``."""
+    while lo < hi:
+        place = (F.col("v") / 2 - lo / 2) / (hi / 2 - lo / 2)
+        hist = (v.where(F.col("v").between(lo, hi)).groupBy(F.floor(place * (buckets - 1)).alias("b"))
+                .agg(F.count("*").alias("c"), F.min("v").alias("lo"), F.max("v").alias("hi")).orderBy("b").collect())
         for row in hist:
-            if seen + row["c"] > rank:
-                lo, hi, below, distinct_estimate = row["lo"], row["hi"], seen, row["d"]
+            if rank < row["c"]:
+                lo, hi = row["lo"], row["hi"]
                 break
-            seen += row["c"]
-        else:
-            raise AssertionError("rank outside the counted range")
+            rank -= row["c"]
+    return lo

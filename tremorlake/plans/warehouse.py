@@ -254,8 +254,8 @@ class StageTable(_Table):
         lo, hi = lookback_window(as_of, days)
         hi_exact = hi + _dt.timedelta(milliseconds=999)
         dates = [lo.date() + _dt.timedelta(days=i) for i in range((hi.date() - lo.date()).days + 1)]
-        current = self.read()
-        touched = current.where(F.to_date("dt").between(F.lit(dates[0]), F.lit(dates[-1])))
+        touched = maintenance.stage_columns(self.spark.table(self.name).where(
+            F.col("event_date").between(F.lit(dates[0]), F.lit(dates[-1]))))
         window = maintenance.in_window(lo, hi_exact)
         # Counts are observed while the staging table is written, not by
         # separate jobs: rows deleted from the window, rows added, dates kept.

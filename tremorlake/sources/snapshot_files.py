@@ -17,7 +17,7 @@ def snapshot_candidates(files: DataFrame, folder: str) -> DataFrame:
     prefix = folder.rstrip("/") + "/"
     name = F.col("file_name")
     return files.where(name.startswith(prefix)
-                       & ~F.substring(name, len(prefix) + 1, 1 << 20).contains("/")
+                       & ~F.substring(name, F.lit(len(prefix) + 1), F.length(name)).contains("/")
                        & base_name(name).rlike(CANDIDATE_PATTERN))
 
 
@@ -96,7 +96,7 @@ def stored_snapshots(spark, store, folder: str) -> DataFrame:
         return empty
     root = urlparse(store.root).path.rstrip("/") + "/"
     path = F.col("file_name")
-    relative = F.substring(path, F.locate(root, path) + len(root), 1 << 20)
+    relative = F.substring(path, F.locate(root, path) + len(root), F.length(path))
     snapshot = F.concat(F.lit("/"), F.regexp_replace(relative, "/[^/]*$", ""))
     return (files.where(~F.substring_index(path, "/", -1).startswith("_"))
             .groupBy(snapshot.alias("file_name")).agg(F.max("modified_at").alias("modified_at")))

@@ -15,6 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tremorlake.functions.time import ntz_literal
 from tremorlake.sources.feed import FLAT_COLUMNS, PAGE_KEY, flatten_features, parse_body, with_parsed
 
 _FLAT_DDL = ("slice_start TIMESTAMP_NTZ, page_offset INT, pos INT, time BIGINT, place STRING, "
@@ -46,12 +47,18 @@ class FlatFeedTable:
     def upsert_pages(self, chosen: DataFrame) -> None:
         """Replace the rows of every page in ``chosen`` with its features."""
         chosen = chosen.select(*PAGE_KEY, "c.doc_id", "c.fetched_at", "c.body",
-                               parse_body(F.col("c.body"))["features"].alias("features"))
+                               parse_body(F.col("c.body"))["features"].alias("features")).persist()
+        try:
+            self._replace_pages(chosen)
+        finally:
+            chosen.unpersist()
+
+    def _replace_pages(self, chosen: DataFrame) -> None:
         pages = chosen.select(*PAGE_KEY)
         slices = [r[0] for r in pages.select("slice_start").distinct().collect()]
         if not slices:
             return
-        kept = (self.read().where(F.col("slice_start").isin(slices))
+        kept = (self.read().where(F.col("slice_start").isin([ntz_literal(s) for s in slices]))
                 .join(pages, PAGE_KEY, "left_anti"))
         staging = f"{self.database}._feed_upsert_{uuid.uuid4().hex[:12]}"
         kept.unionByName(flatten_features(chosen)).write.format("parquet").saveAsTable(staging)
