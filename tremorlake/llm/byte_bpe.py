@@ -20,7 +20,6 @@ from pyspark.sql.types import BinaryType, StructField, StructType
 
 from tremorlake.llm.vocabulary import learn, parse_ranks, pretoken_groups, read_ranks
 
-_known: dict[int, dict[str, bytes]] = {}
 _packed: dict[int, tuple[dict[bytes, int], dict[bytes, bytes]]] = {}
 
 
@@ -100,7 +99,7 @@ def encode(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: s
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ranks = parse_ranks(lines.value)
-        known = _known.setdefault(hash(lines.value), {})
+        known: dict[str, bytes] = {}
         for batch in batches:
             for start, texts in pretoken_groups(batch.column(1)):
                 learn(known, texts, lambda words: replay_merges(words, ranks))

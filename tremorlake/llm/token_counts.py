@@ -19,8 +19,6 @@ from pyspark.sql import functions as F
 
 from tremorlake.llm.vocabulary import learn, parse_ranks, pretoken_groups, read_ranks
 
-_known: dict[int, dict[str, int]] = {}
-
 
 @lru_cache(maxsize=4)
 def piece_scores(lines: bytes) -> dict[bytes, float]:
@@ -61,7 +59,7 @@ def count_tokens(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scores = piece_scores(lines.value)
-        known = _known.setdefault(hash(lines.value), {})
+        known: dict[str, int] = {}
         for batch in batches:
             for start, texts in pretoken_groups(batch.column(1)):
                 learn(known, texts, lambda words: best_counts(words, scores))

@@ -14,7 +14,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 
 #: Texts are worked on in groups of about this many characters.
 GROUP_CHARS = 1 << 18
-#: A Python worker forgets what it knows of pre-tokens beyond this number, which bounds its memory.
+#: A task forgets what it knows of pre-tokens beyond this number, which bounds its memory.
 KNOWN_PRETOKENS = 400_000
 
 
