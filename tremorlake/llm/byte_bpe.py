@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
+from tremorlake.llm.storage import in_small_batches
 from tremorlake.llm.vocabulary import learn, parse_ranks, pretoken_groups, read_ranks
 
 _packed: dict[int, tuple[dict[bytes, int], dict[bytes, bytes]]] = {}
@@ -106,7 +107,7 @@ def encode(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: s
                 ids = pa.array([b"".join(map(known.__getitem__, text)) for text in texts], pa.binary())
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, len(texts)), ids], [id_col, "token_ids"])
 
-    source = docs.select(F.col(id_col), F.col(text_col).cast("string"))
+    source = in_small_batches(docs).select(F.col(id_col), F.col(text_col).cast("string"))
     return source.mapInArrow(run, f"`{id_col}` {source.schema[0].dataType.simpleString()}, token_ids binary")
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
-from tremorlake.llm.storage import BROADCAST_ROWS, saved
+from tremorlake.llm.storage import BROADCAST_ROWS, in_small_batches, saved
 from tremorlake.llm.words import mix, text_chunks
 
 LANGUAGES = ("de", "en", "es", "fr")
@@ -62,7 +62,7 @@ def trigram_model(docs: DataFrame, text_col: str, declared_col: str, languages:
     table that comes to the driver has one number for each bucket and language.
     """
     number = F.array_position(F.array(*map(F.lit, languages)), F.col(declared_col).cast("string")) - 1
-    known = docs.select(number.cast("int").alias("language"), F.col(text_col).cast("string").alias("text")).where("language >= 0")
+    known = in_small_batches(docs).select(number.cast("int").alias("language"), F.col(text_col).cast("string").alias("text")).where("language >= 0")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(len(languages) * TRIGRAM_BUCKETS, np.int64)

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tremorlake.llm.shared_files import map_array, write_array
+from tremorlake.llm.storage import in_small_batches
 from tremorlake.llm.words import mix, text_chunks, word_hashes
 from tremorlake.session import checkpoint_root
 
@@ -126,7 +127,7 @@ def _discounts(having: list[int]) -> tuple[float, float, float]:
 
 def train(docs: DataFrame, text_col: str = "text") -> BigramModel:
     """Count a model over all rows' whole texts. A null text is empty; other columns are ignored."""
-    texts = docs.select(F.col(text_col).cast("string").alias("text"))
+    texts = in_small_batches(docs).select(F.col(text_col).cast("string").alias("text"))
     ranges = max(8, 2 * texts.rdd.getNumPartitions())
     folder = f"{checkpoint_root(docs.sparkSession)}/bigrams-{uuid.uuid4().hex}"
 

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from tremorlake.llm.components import connected_components
 from tremorlake.llm.sketches import REGISTERS, registers, shingle_sets
-from tremorlake.llm.storage import saved, with_ids
+from tremorlake.llm.storage import in_small_batches, saved, with_ids
 from tremorlake.llm.words import mix, text_chunks, word_hashes
 
 BAND_SIZE = 5
@@ -52,7 +52,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     nothing, has no component and is kept. Other columns are ignored.
     """
     percent = round(100 * threshold)
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
+    texts = in_small_batches(docs).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

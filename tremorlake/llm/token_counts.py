@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tremorlake.llm.storage import in_small_batches
 from tremorlake.llm.vocabulary import learn, parse_ranks, pretoken_groups, read_ranks
 
 
@@ -68,5 +69,5 @@ def count_tokens(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_
                      pa.array([sum(map(known.__getitem__, t)) for t in texts], pa.int64())],
                     [id_col, "n_pretokens", "n_tokens"])
 
-    source = docs.select(F.col(id_col), F.col(text_col).cast("string"))
+    source = in_small_batches(docs).select(F.col(id_col), F.col(text_col).cast("string"))
     return source.mapInArrow(run, f"`{id_col}` {source.schema[0].dataType.simpleString()}, n_pretokens long, n_tokens long")
