@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Texts are cut into groups of about this many bytes, which bounds a task's memory.
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
 
 _SEPARATOR = np.zeros(256, bool)
 _SEPARATOR[[0x20, *range(0x09, 0x0E)]] = True
