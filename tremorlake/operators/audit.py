@@ -16,7 +16,7 @@ from tremorlake.functions.values import clean, usable
 EVENT_KEY = ["time", "place", "longitude", "latitude", "depth"]
 
 # Base name of a daily snapshot: earthquake_data_yyyy_MM_dd.csv.
-SNAPSHOT_NAME_PATTERN = r"^earthquake_data_(\d{4})_(\d{2})_(\d{2})\.csv$"
+SNAPSHOT_NAME_PATTERN = r"^earthquake_data_(\d{4}_\d{2}_\d{2})\.csv\z"
 
 
 def base_name(path):
@@ -26,11 +26,7 @@ def base_name(path):
 
 def snapshot_run_date(path):
     """Run date encoded in a snapshot's base name, NULL for other names."""
-    name = base_name(path)
-    digits = F.regexp_extract(name, SNAPSHOT_NAME_PATTERN, 1)
-    text = F.concat_ws("-", digits, F.regexp_extract(name, SNAPSHOT_NAME_PATTERN, 2),
-                       F.regexp_extract(name, SNAPSHOT_NAME_PATTERN, 3))
-    return F.when(name.rlike(SNAPSHOT_NAME_PATTERN), F.try_to_date(text, "yyyy-MM-dd"))
+    return F.try_to_date(F.regexp_extract(base_name(path), SNAPSHOT_NAME_PATTERN, 1), "yyyy_MM_dd")
 
 
 def event_copies_report(raw: DataFrame) -> DataFrame:

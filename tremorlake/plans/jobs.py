@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorlake.functions.time import lookback_window
-from tremorlake.operators import analytics, audit, maintenance, maps, regression, rows, transform
+from tremorlake.operators import analytics, audit, history, maintenance, maps, regression, rows, transform
 from tremorlake.operators.maintenance import in_window, stamp_created_at, without_source, without_window
 from tremorlake.plans import dashboard, etl
 from tremorlake.plans.warehouse import Warehouse
@@ -584,3 +584,23 @@ def event_catalog(spark: SparkSession, folder: str) -> DataFrame:
 def region_daily_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Stage rows per region and calendar date."""
     return analytics.region_daily_activity(stage_table(spark, folder))
+
+
+def snapshot_replay_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed snapshot lines against the raw table after a replay, to flag partial or doubled loads."""
+    text = _text(spark, folder)
+    raw = raw_table(spark, folder).unionByName(read_table(spark, folder, "quake_replay"))
+    return history.snapshot_replay_audit(text, snapshot_csv.csv_snapshot_scan(text), raw)
+
+
+def snapshot_change_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Events added, revised or withdrawn from each daily snapshot to the next."""
+    return history.snapshot_change_log(raw_table(spark, folder))
+
+
+def stage_history_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """The stage table written anew with the legacy rows in it and all event times in UTC."""
+    wh = Warehouse(spark, run_folder(spark, "warehouse"))
+    wh.stage.ensure()
+    wh.stage.import_rows(history.merged_history(stage_table(spark, folder), read_table(spark, folder, "stage_legacy")))
+    return wh.stage.read()
