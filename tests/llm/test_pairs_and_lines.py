@@ -90,3 +90,12 @@ def test_licenses_are_found_and_inherited(spark):
     assert found == {1: ("MIT", "a/LICENSE"), 2: ("CC-BY-NC-4.0", "a/b/LICENSE.txt"), 3: ("CC-BY-NC-4.0", "a/b/LICENSE.txt"),
                      4: ("Apache-2.0", "a/d.py"), 5: (None, None), 6: ("MIT", None), 7: (None, None)}
     assert licenses.scan(files.limit(0)).count() == 0
+
+
+def test_many_boilerplate_lines_are_not_broadcast(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, f"menu\nbody {i}", "site") for i in range(20)], "doc_id long, text string, source string")
+    for limit, hinted in ((1, True), (0, False)):
+        monkeypatch.setattr(boilerplate_lines, "BROADCAST_ROWS", limit)
+        cleaned = boilerplate_lines.without_boilerplate(docs)
+        assert ("strategy=broadcast" in cleaned._jdf.queryExecution().analyzed().toString()) == hinted
+        assert {r.text for r in cleaned.collect()} == {f"body {i}" for i in range(20)}

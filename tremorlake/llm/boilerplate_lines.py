@@ -40,7 +40,8 @@ def without_boilerplate(docs: DataFrame, text_col: str = "text", host_col: str =
     """
     found = saved(boilerplate(docs, text_col, host_col, max_share=max_share, min_pages=min_pages)
                   .toDF("__host", "__boilerplate"), "boilerplate")
-    found = F.broadcast(found) if found.select(F.sum(F.size("__boilerplate"))).first()[0] or 0 <= BROADCAST_ROWS else found
+    if (found.select(F.sum(F.size("__boilerplate"))).first()[0] or 0) <= BROADCAST_ROWS:
+        found = F.broadcast(found)
     joined = docs.join(found, F.coalesce(docs[host_col].cast("string"), F.lit("")) == found["__host"], "left")
     lines = F.split(F.col(text_col).cast("string"), "\n")
     kept = F.filter(lines, lambda line: ~F.array_contains(F.col("__boilerplate"), _line_hash(line)) | (F.trim(line) == ""))
