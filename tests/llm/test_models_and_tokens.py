@@ -42,7 +42,7 @@ def test_shared_prefixes_count_like_all_splits():
 
     words = sorted({bytes(random.Random(k).choices(b"abc", k=k % 9 + 1)) for k in range(80)})
     expected = [min((-sum(scores[p] for p in s), len(s)) for s in splits(w))[1] for w in words]
-    assert token_counts.best_counts(words, scores) == expected
+    assert token_counts.best_counts(words, token_counts.with_endings(scores)) == expected
 
 
 def test_token_counts_of_odd_rows(spark, ranks_path):

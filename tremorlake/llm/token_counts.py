@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
-from math import log
+from math import inf, log
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,31 +21,41 @@ from tremorlake.llm.storage import in_small_batches
 from tremorlake.llm.vocabulary import learn, parse_ranks, pretoken_groups, read_ranks
 
 
+def with_endings(scores: dict[bytes, float]) -> dict[bytes, float]:
+    """Add the endings of all pieces; one that is no piece itself has no probability."""
+    endings = {piece[start:]: -inf for piece in scores for start in range(1, len(piece))}
+    return endings | scores
+
+
 @lru_cache(maxsize=4)
 def piece_scores(lines: bytes) -> dict[bytes, float]:
-    """Log probability of each piece by Zipf's law, from its rank in a vocabulary file."""
+    """Log probability of each piece by Zipf's law, from its rank in a vocabulary file, and the pieces' endings."""
     ranks = parse_ranks(lines)
     total = log(sum(1 / (rank + 1) for rank in ranks.values()))
-    return {piece: -log(rank + 1) - total for piece, rank in ranks.items()}
+    return with_endings({piece: -log(rank + 1) - total for piece, rank in ranks.items()})
 
 
 def best_counts(words: list[bytes], scores: dict[bytes, float]) -> list[int]:
-    """Number of pieces in each sorted word's most probable split; of equal ones, the fewest pieces."""
-    longest = max(map(len, scores))
-    best, out, last = [(0.0, 0)], [], b""
+    """Number of pieces in each sorted word's most probable split; of equal ones, the fewest pieces.
+
+    scores holds every single byte and the endings of all pieces, so a search
+    backwards from a byte stops at the first run of bytes that ends no piece.
+    """
+    best, pieces, out, last = [0.0], [0], [], b""
     for word in words:
         shared = len(os.path.commonprefix([word, last]))
-        del best[shared + 1:]
+        del best[shared + 1:], pieces[shared + 1:]
         for end in range(shared + 1, len(word) + 1):
-            top = None
-            for start in range(max(0, end - longest), end):
-                if (score := scores.get(word[start:end])) is not None and best[start] is not None:
-                    before, pieces = best[start]
-                    path = (before + score, pieces - 1)
-                    if top is None or path > top:
-                        top = path
+            top, fewest = -inf, 0
+            start = end - 1
+            while start >= 0 and (score := scores.get(word[start:end])) is not None:
+                score += best[start]
+                if score > top or score == top and pieces[start] < fewest:
+                    top, fewest = score, pieces[start]
+                start -= 1
             best.append(top)
-        out.append(-best[-1][1])
+            pieces.append(fewest + 1)
+        out.append(pieces[-1])
         last = word
     return out
 
