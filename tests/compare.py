@@ -50,7 +50,8 @@ def normalise(rows, places: int = 6):
 
 
 def assert_same(spark_df, folder: str, sql: str, places: int = 6, drop: tuple[str, ...] = ()):
-    cols, expected = duckdb_rows(folder, sql)
+    """Equal columns and rows, leaving the columns in ``drop`` out of both sides."""
+    cols, expected = duckdb_rows(folder, f"SELECT * EXCLUDE ({', '.join(drop)}) FROM ({sql})" if drop else sql)
     df = spark_df.drop(*drop) if drop else spark_df
     assert df.columns == cols, (df.columns, cols)
     got = [tuple(r) for r in df.collect()]

@@ -12,7 +12,8 @@ from tremorlake.functions import (
 )
 from tremorlake.operators import analytics, maps, regression
 from tremorlake.operators.maintenance import in_window
-from tremorlake.operators.ranking import exact_median, sequential_ids
+from tremorlake.operators.maintenance import assign_ids
+from tremorlake.operators.ranking import exact_median
 
 
 PLACES = [
@@ -158,11 +159,11 @@ def test_top_regions_tie_breaks(spark):
     assert analytics.top_regions_text(_stage(spark, [])).first().text == ""
 
 
-def test_sequential_ids_are_global_rank(spark):
-    df = spark.createDataFrame([(p, n) for p in ("a", "b") for n in range(1, 3000, 7)], "p string, n long")
-    got = sequential_ids(df, ["p", "n"], start=100, range_width=64).orderBy("id").collect()
-    assert [r.id for r in got] == list(range(101, 101 + len(got)))
-    assert [(r.p, r.n) for r in got] == sorted((r.p, r.n) for r in got)
+def test_new_ids_are_distinct_and_above_stored_ones(spark):
+    rows = spark.range(1000).repartition(7).select(F.when(F.col("id") % 3 > 0, F.col("id")).alias("key"))
+    for stored, least in (([(5,), (90,), (None,)], 91), ([], 1)):
+        ids = [r.id for r in assign_ids(rows, spark.createDataFrame(stored, "id long")).collect()]
+        assert len(set(ids)) == 1000 and min(ids) == least
 
 
 def test_cluster_tree_nests_and_matches_zoom_clusters(spark):

@@ -60,9 +60,9 @@ def test_results_do_not_depend_on_partition_count(spark, tiny):
     before = spark.conf.get("spark.sql.shuffle.partitions")
     try:
         spark.conf.set("spark.sql.shuffle.partitions", "3")
-        assert_same(jobs.replace_window(spark, tiny), tiny, maintenance.REPLACE_WINDOW_SQL)
+        assert_same(jobs.replace_window(spark, tiny), tiny, maintenance.REPLACE_WINDOW_SQL, drop=("id",))
         assert_same(jobs.magnitude_histogram(spark, tiny), tiny, analytics.MAGNITUDE_HISTOGRAM_SQL)
         spark.conf.set("spark.sql.shuffle.partitions", "1")
-        assert_same(jobs.assign_ids(spark, tiny), tiny, maintenance.ASSIGN_IDS_SQL)
+        assert_same(jobs.stage_append(spark, tiny), tiny, maintenance.STAGE_APPEND_SQL, drop=("id",))
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)

@@ -26,3 +26,8 @@ def test_no_python_udfs(spark, sf001):
                 jobs.csv_snapshot_scan, jobs.flatten_features, jobs.marker_cluster_tree, jobs.heat_grid):
         plan = _plan(job(spark, sf001))
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan, job.__name__
+
+
+def test_new_ids_need_no_shuffle_of_the_rows(spark, sf001):
+    plan = _plan(jobs.assign_ids(spark, sf001))
+    assert "hashpartitioning" not in plan and "rangepartitioning" not in plan and "Window" not in plan and "Join" not in plan

@@ -1,10 +1,14 @@
-"""Table, snapshot and feed jobs against their reference SQL, ids included."""
+"""Table, snapshot and feed jobs against their reference SQL."""
+
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tremorlake.operators import maintenance
 from tremorlake.plans import etl, jobs
 from tremorlake.sources import feed, snapshot_csv, snapshot_files, snapshot_store
+from tremorlake.sources.tables import read_table
 
 from compare import assert_same
 
@@ -15,13 +19,9 @@ CASES = [
     (jobs.length_check, maintenance.LENGTH_CHECK_SQL),
     (jobs.stage_transform, maintenance.STAGE_TRANSFORM_SQL),
     (jobs.audit_timestamp, maintenance.AUDIT_TIMESTAMP_SQL),
-    (jobs.assign_ids, maintenance.ASSIGN_IDS_SQL),
     (jobs.ensure_table, maintenance.ENSURE_TABLE_SQL),
     (jobs.add_missing_columns, maintenance.ADD_MISSING_COLUMNS_SQL),
     (jobs.drop_columns, maintenance.DROP_COLUMNS_SQL),
-    (jobs.replace_window, maintenance.REPLACE_WINDOW_SQL),
-    (jobs.stage_append, maintenance.STAGE_APPEND_SQL),
-    (jobs.stage_backfill, maintenance.STAGE_BACKFILL_SQL),
     (jobs.window_rebuild_delta, maintenance.WINDOW_REBUILD_DELTA_SQL),
     (jobs.latest_snapshot, snapshot_files.LATEST_SNAPSHOT_SQL),
     (jobs.feed_source, feed.FEED_SOURCE_SQL),
@@ -35,15 +35,46 @@ CASES = [
     (jobs.geojson_scan, feed.GEOJSON_SCAN_SQL),
     (jobs.csv_snapshot_write, snapshot_store.CSV_SNAPSHOT_WRITE_SQL),
     (jobs.run_counts, etl.RUN_COUNTS_SQL),
-    (jobs.daily_etl_run, etl.DAILY_ETL_RUN_SQL),
     (jobs.csv_snapshot_scan, snapshot_csv.CSV_SNAPSHOT_SCAN_SQL),
     (jobs.snapshot_validation, snapshot_csv.SNAPSHOT_VALIDATION_SQL),
-    (jobs.raw_append, snapshot_csv.RAW_APPEND_SQL),
-    (jobs.replace_by_source, snapshot_csv.REPLACE_BY_SOURCE_SQL),
-    (jobs.load_latest_snapshot, snapshot_csv.LOAD_LATEST_SNAPSHOT_SQL),
     (jobs.snapshot_inventory, snapshot_files.SNAPSHOT_INVENTORY_SQL),
 ]
 
+# Jobs that add rows with new ids, and the table that holds the stored ids.
+NEW_IDS = [
+    (jobs.assign_ids, maintenance.STAGE_TRANSFORM_SQL.replace("SELECT ", "SELECT 0 AS id, ", 1), None),
+    (jobs.replace_window, maintenance.REPLACE_WINDOW_SQL, "quake_stage"),
+    (jobs.stage_append, maintenance.STAGE_APPEND_SQL, "quake_stage"),
+    (jobs.stage_backfill, maintenance.STAGE_BACKFILL_SQL, "quake_stage"),
+    (jobs.daily_etl_run, etl.DAILY_ETL_RUN_SQL, "quake_stage"),
+    (jobs.raw_append, snapshot_csv.RAW_APPEND_SQL, "quake_raw"),
+    (jobs.replace_by_source, snapshot_csv.REPLACE_BY_SOURCE_SQL, "quake_raw"),
+    (jobs.load_latest_snapshot, snapshot_csv.LOAD_LATEST_SNAPSHOT_SQL, "quake_raw"),
+]
+
+
+def check_new_ids(spark, folder, job, sql, table):
+    """Rows equal the SQL's but for ids; stored rows keep theirs, and new ones are distinct and larger."""
+    got = job(spark, folder).cache()
+    assert_same(got, folder, sql, drop=("id",))
+    stored = [r.id for r in read_table(spark, folder, table or "quake_stage").select("id").collect()]
+    new = [r.id for r in got.select("id").where(F.col("id").isNull() | (F.col("id") > max(stored))).collect()]
+    assert None not in new or None in stored
+    assert len(set(new)) == len(new)
+    kept = Counter(r.id for r in got.select("id").collect()) - Counter(new)
+    assert not kept - Counter(stored if table else [])
+    got.unpersist()
+
+
+@pytest.mark.parametrize("job,sql,table", NEW_IDS, ids=[c[0].__name__ for c in NEW_IDS])
+def test_new_rows_get_new_ids(spark, sf001, job, sql, table):
+    check_new_ids(spark, sf001, job, sql, table)
+
+
+@pytest.mark.parametrize("job,sql,table", NEW_IDS, ids=[c[0].__name__ for c in NEW_IDS])
+def test_new_rows_get_new_ids_on_odd_rows(spark, odd, job, sql, table):
+    check_new_ids(spark, odd, job, sql, table)
+
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference_sql(spark, sf001, job, sql):

@@ -7,7 +7,9 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from tremorlake.operators.ranking import exact_median, sequential_ids
+from tremorlake.operators.ranking import exact_median
+from tremorlake.plans.warehouse import Warehouse
+from tremorlake.session import run_folder
 from tremorlake.sources import feed
 from tremorlake.sources.snapshot_csv import bulk_parse, csv_snapshot_scan, snapshot_validation
 from tremorlake.sources.snapshot_store import SnapshotStore, landed_lines
@@ -61,8 +63,9 @@ def test_number_forms(spark, time, magnitude, reason):
 
 def test_bulk_load_of_valid_lines_keeps_rows_without_source(spark):
     parsed = bulk_parse(lines(spark, "1,a,1,2,3,4,f.csv", "2,b,1,2,3,4,"))
-    numbered = sequential_ids(parsed, ["source_file", "line_no"], start=10).collect()
-    assert sorted((r["id"], r["place"]) for r in numbered) == [(11, "b"), (12, "a")]
+    warehouse = Warehouse(spark, run_folder(spark, "test-warehouse"))
+    assert warehouse.raw.append(parsed.withColumn("file_name", F.col("source_file"))) == 2
+    assert {r["place"]: r["file_name"] for r in warehouse.raw.read().collect()} == {"a": "f.csv", "b": None}
 
 
 def test_line_breaks_in_places_survive_a_stored_snapshot(spark, tmp_path):

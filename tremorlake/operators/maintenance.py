@@ -11,11 +11,8 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tremorlake.functions.place import place_name, place_region
-from tremorlake.functions.time import epoch_ms_to_timestamp, ntz_literal
-from tremorlake.functions.values import clean
-from tremorlake.operators.ranking import max_id, sequential_ids
-from tremorlake.operators.transform import enforce_text_limit
+from tremorlake.functions.time import ntz_literal
+from tremorlake.operators.ranking import max_id, new_ids
 from tremorlake.schemas import RAW_COLUMNS, STAGE_COLUMNS, STAGE_V1_COLUMNS, STAGE_V2_ADDED, STAGE
 
 
@@ -39,22 +36,9 @@ def without_window(stage: DataFrame, lo: _dt.datetime, hi: _dt.datetime) -> Data
     return stage.where(~in_window(lo, hi))
 
 
-def stage_rows_with_source(window_rows: DataFrame) -> DataFrame:
-    """Transformed stage rows keeping the raw ``id`` as ``_source_id``."""
-    p = F.col("place")
-    rows = window_rows.select(
-        F.col("id").alias("_source_id"),
-        epoch_ms_to_timestamp(F.col("time")).alias("dt"),
-        place_region(p).alias("region"), place_name(p).alias("place"),
-        clean(F.col("magnitude")).alias("magnitude"), clean(F.col("latitude")).alias("latitude"),
-        clean(F.col("longitude")).alias("longitude"), clean(F.col("depth")).alias("depth"),
-        F.col("time").alias("raw_time"))
-    return enforce_text_limit(rows)
-
-
-def assign_ids(rows: DataFrame, existing: DataFrame, order_by: list[str]) -> DataFrame:
-    """Add ``id``: distinct, dense, and above every id in ``existing``."""
-    return sequential_ids(rows, order_by, start=max_id(existing))
+def assign_ids(rows: DataFrame, existing: DataFrame) -> DataFrame:
+    """Add ``id``: distinct, never NULL, and above every id in ``existing``."""
+    return rows.withColumn("id", new_ids(max_id(existing)))
 
 
 def stamp_created_at(rows: DataFrame, run_ts: _dt.datetime | None = None) -> DataFrame:
@@ -92,6 +76,7 @@ ADDED_COLUMNS = STAGE_V2_ADDED
 # --- reference SQL (DuckDB) -------------------------------------------------
 # Each constant states a job's whole output over the exported tables.  The
 # fragments below are the place rules, NaN cleaning and window bounds in SQL.
+# New rows get ids in key order here; the jobs may give them any other new ids.
 
 def _strip_sql(expr: str) -> str:
     from tremorlake.functions.place import STRIP_PATTERN
@@ -173,9 +158,6 @@ STAGE_TRANSFORM_SQL = f"SELECT {_TRANSFORMED_COLS} FROM ({_transformed_sql(_AS_O
 AUDIT_TIMESTAMP_SQL = (f"SELECT {_TRANSFORMED_COLS}, TIMESTAMP '2024-03-28 02:30:00' AS created_at "
                        f"FROM ({_transformed_sql(_AS_OF, 15)})")
 
-ASSIGN_IDS_SQL = (f"SELECT (SELECT max(id) FROM quake_stage) + row_number() OVER (ORDER BY source_id) AS id, "
-                  f"{_TRANSFORMED_COLS} FROM ({_transformed_sql(_AS_OF, 15)})")
-
 ENSURE_TABLE_SQL = f"SELECT {_STAGE_COLS} FROM quake_stage"
 
 ADD_MISSING_COLUMNS_SQL = """

@@ -1,61 +1,27 @@
 """Order statistics and surrogate keys without a single-task step.
 
-* :func:`sequential_ids` numbers rows ``start + 1 .. start + n`` in key
-  order.  Rows are numbered within bounded key ranges by a partitioned window
-  and shifted by the row counts of the earlier ranges, so one hot day or
-  place never lands in a single task, and the numbering is the same on every
-  recomputation.
+* :func:`new_ids` numbers rows above a start value where they stand, without a
+  shuffle, a sort or a second pass.
 * :func:`exact_median` finds the middle value(s) by narrowing a value range
-  with bucket counts, by the same steps at every size.  The driver only ever receives bounded histograms, never
-  the values themselves, whatever the table size.
+  with bucket counts, by the same steps at every size.  The driver only ever receives
+  bounded histograms, never the values themselves, whatever the table size.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tremorlake.functions.values import usable
 
-_BUCKET = "_id_bucket"
-_LOCAL = "_id_local"
-_OFFSET = "_id_offset"
-
-
-# Width of the position ranges ids are numbered in; keys are distinct within
-# their prefix, so no range holds more rows than this.
-ID_RANGE_WIDTH = 1 << 20
-
-
-def sequential_ids(df: DataFrame, order_by: Sequence[str], start: Column | int = 0,
-                   id_col: str = "id", range_width: int = ID_RANGE_WIDTH) -> DataFrame:
-    """Add ``id_col`` = ``start`` + the row's 1-based rank in ``order_by`` order.
+def new_ids(start: Column) -> Column:
+    """Distinct ids above ``start`` for the rows of one DataFrame.
 
-    The last ``order_by`` column is an integer position, distinct within the
-    other (prefix) columns, such as a source id or a line number.  Rows are
-    numbered inside ranges of ``range_width`` positions by a window
-    partitioned per range, then shifted by the row counts of all earlier
-    ranges.  The result equals ``start + row_number() OVER (ORDER BY
-    order_by)`` without ever ordering all rows in one task; the per-range
-    counts are small and are joined back on the window's own partitioning.
+    Ids have gaps: each partition takes its own range of 2^33 values.  They may
+    differ when the rows are computed again, so store them with the rows before
+    using them.
     """
-    *prefix, position = order_by
-    range_key = [*prefix, _BUCKET]
-    with_range = df.withColumn(_BUCKET, F.floor(F.col(position) / F.lit(range_width)))
-    counts = with_range.groupBy(*range_key).agg(F.count(F.lit(1)).alias("_n"))
-    earlier = Window.orderBy(*range_key).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*range_key, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias(_OFFSET))
-    numbered = with_range.withColumn(
-        _LOCAL, F.row_number().over(Window.partitionBy(*range_key).orderBy(position)))
-    start_col = start if isinstance(start, Column) else F.lit(start)
-    # Keys may be NULL, and rows with a NULL key get ids like all others.
-    offsets = offsets.toDF(*(f"_id_key{i}" for i in range(len(range_key))), _OFFSET)
-    same = [F.col(name).eqNullSafe(F.col(f"_id_key{i}")) for i, name in enumerate(range_key)]
-    return (numbered.join(offsets, same)
-            .withColumn(id_col, (start_col + F.col(_OFFSET) + F.col(_LOCAL)).cast("long"))
-            .drop(_BUCKET, _LOCAL, _OFFSET, *(f"_id_key{i}" for i in range(len(range_key)))))
+    return start + 1 + F.monotonically_increasing_id()
 
 
 def max_id(table: DataFrame, id_col: str = "id") -> Column:

@@ -408,10 +408,8 @@ def delete_by_window(spark: SparkSession, folder: str, as_of: _dt.date = AS_OF,
 
 def assign_ids(spark: SparkSession, folder: str, as_of: _dt.date = AS_OF, days: int = DAYS) -> DataFrame:
     """New stage rows numbered above every stored id."""
-    rows_ = maintenance.stage_rows_with_source(
-        transform.epoch_window_filter(raw_table(spark, folder), as_of, days))
-    return (maintenance.assign_ids(rows_, stage_table(spark, folder), ["_source_id"])
-            .select("id", *TRANSFORMED_COLUMNS))
+    rows_ = transform.stage_transform(transform.epoch_window_filter(raw_table(spark, folder), as_of, days))
+    return maintenance.assign_ids(rows_, stage_table(spark, folder)).select("id", *TRANSFORMED_COLUMNS)
 
 
 def audit_timestamp(spark: SparkSession, folder: str, as_of: _dt.date = AS_OF, days: int = DAYS,
@@ -442,7 +440,7 @@ def raw_append(spark: SparkSession, folder: str) -> DataFrame:
     """The raw table after appending every landed snapshot line, without dedup."""
     wh = _warehouse(spark, folder, raw=True)
     rows_ = snapshot_csv.csv_snapshot_scan(_text(spark, folder))
-    wh.raw.append(rows_, snapshot_csv.LINE_KEY)
+    wh.raw.append(rows_)
     return wh.raw.read()
 
 
@@ -451,7 +449,7 @@ def csv_bulk_load(spark: SparkSession, folder: str, path: str = BULK_SNAPSHOT) -
     wh = _warehouse(spark, folder, raw=True)
     rows_ = (snapshot_csv.bulk_parse(_text(spark, folder).where(F.col("file_name") == path))
              .withColumn("file_name", F.col("source_file")))
-    wh.raw.append(rows_, snapshot_csv.LINE_KEY)
+    wh.raw.append(rows_)
     return wh.raw.read()
 
 

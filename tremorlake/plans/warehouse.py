@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tremorlake.functions.time import lookback_window
 from tremorlake.operators import maintenance
-from tremorlake.operators.transform import epoch_window_filter
+from tremorlake.operators.transform import epoch_window_filter, stage_transform
 from tremorlake.schemas import ANALYSIS_COLUMNS, RAW, STAGE, STAGE_COLUMNS, STAGE_V2_ADDED, TRANSFORMED_COLUMNS
 
 def _sql_type(data_type) -> str:
@@ -130,10 +130,10 @@ class RawTable(_Table):
         self.ensure()
         self._insert(maintenance.raw_rows(rows), overwrite=False)
 
-    def append(self, rows: DataFrame, order_by: list[str]) -> int:
+    def append(self, rows: DataFrame) -> int:
         """Append snapshot rows with new ids above every stored id; no dedup."""
         self.ensure()
-        numbered = maintenance.assign_ids(rows, self.read(), order_by)
+        numbered = maintenance.assign_ids(rows, self.read())
         staging = self.wh.staged(maintenance.raw_rows(numbered), "raw_append")
         try:
             staged = self.spark.table(staging)
@@ -143,7 +143,7 @@ class RawTable(_Table):
             self.wh.drop_staged(staging)
         return loaded
 
-    def replace_sources(self, rows: DataFrame, paths: list[str], order_by: list[str]) -> SourceRun:
+    def replace_sources(self, rows: DataFrame, paths: list[str]) -> SourceRun:
         """Replace the rows of each snapshot in ``paths`` with its rows in ``rows``.
 
         ``rows`` carries a ``file_name`` per row; a path without rows ends up
@@ -152,7 +152,7 @@ class RawTable(_Table):
         self.ensure()
         current = self.read()
         deleted = current.where(F.col("file_name").isin(paths)).count()
-        numbered = maintenance.assign_ids(rows.where(F.col("file_name").isin(paths)), current, order_by)
+        numbered = maintenance.assign_ids(rows.where(F.col("file_name").isin(paths)), current)
         observed = Observation("raw_reload")
         content = maintenance.raw_rows(numbered).observe(
             observed, F.count(F.lit(1)).alias("loaded"), F.collect_set("file_name").alias("paths"))
@@ -212,20 +212,28 @@ class StageTable(_Table):
     def rewrite(self, rows: DataFrame) -> None:
         """Replace the whole table with ``rows`` in their own layout.
 
-        The new table is written under a temporary name first; the old one is
-        dropped only after that write succeeded.
+        The new table is written under a temporary name first.  The old one then
+        gives up its name and is dropped last, so its rows are never lost.
         """
         fresh = f"{self.name}_rewrite_{uuid.uuid4().hex[:8]}"
         self._with_partition(rows).write.format("parquet").partitionBy("event_date").saveAsTable(fresh)
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
-        self.spark.sql(f"ALTER TABLE {fresh} RENAME TO {self.name}")
-        self.spark.sql(f"MSCK REPAIR TABLE {self.name} SYNC PARTITIONS")
+        former = f"{fresh}_former"
+        if self.exists():
+            self._rename(self.name, former)
+        self._rename(fresh, self.name)
+        self.spark.sql(f"DROP TABLE IF EXISTS {former}")
+
+    def _rename(self, old: str, new: str) -> None:
+        # A catalog may keep the partitions' old locations, and dropping the table
+        # would then delete whatever stands there by now; the repair corrects them.
+        self.spark.sql(f"ALTER TABLE {old} RENAME TO {new}")
+        self.spark.sql(f"MSCK REPAIR TABLE {new} SYNC PARTITIONS")
 
     def fresh_rows(self, raw: DataFrame, as_of: _dt.date, days: int,
                    run_ts: _dt.datetime | None) -> DataFrame:
         """The window's raw rows transformed, with new ids and ``created_at``."""
-        transformed = maintenance.stage_rows_with_source(epoch_window_filter(raw, as_of, days))
-        numbered = maintenance.assign_ids(transformed, self.read(), ["_source_id"])
+        transformed = stage_transform(epoch_window_filter(raw, as_of, days))
+        numbered = maintenance.assign_ids(transformed, self.read())
         return maintenance.stamp_created_at(numbered.select("id", *TRANSFORMED_COLUMNS), run_ts)
 
     def append_window(self, raw: DataFrame, as_of: _dt.date, days: int,
