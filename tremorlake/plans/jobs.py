@@ -370,9 +370,10 @@ def csv_snapshot_write(spark: SparkSession, folder: str, snapshot: str = SAMPLE_
 
 # --- table maintenance ------------------------------------------------------
 #
-# These jobs start from a copy of the exported tables in a new warehouse below
-# the session's checkpoint folder, run the table operation there and return
-# the table as it is afterwards.
+# These jobs run a table operation in a new warehouse below the session's
+# checkpoint folder and return the table as it is afterwards.  Only partitions
+# that the operation replaces are copied there from the exported tables; the
+# jobs that change a table's layout copy it whole.
 
 # Snapshots the reload job replaces, in order; the second has no landed lines.
 RELOAD_SNAPSHOTS = ["/srv/quake/data/earthquake_data_2024_03_28.csv",
@@ -384,13 +385,26 @@ BULK_SNAPSHOT = "/srv/quake/data/earthquake_data_2024_03_29.csv"
 BACKFILL_DATES = [_dt.date(2024, 3, 26), _dt.date(2024, 3, 27), _dt.date(2024, 3, 28)]
 
 
-def _warehouse(spark: SparkSession, folder: str, raw: bool = False, stage: bool = False,
-               stage_name: str = "quake_stage"):
-    wh = Warehouse(spark, run_folder(spark, "warehouse"))
-    if raw:
-        wh.raw.import_rows(raw_table(spark, folder))
-    if stage:
-        wh.stage.import_rows(read_table(spark, folder, stage_name))
+def _warehouse(spark: SparkSession) -> Warehouse:
+    return Warehouse(spark, run_folder(spark, "warehouse"))
+
+
+def _raw_warehouse(spark: SparkSession, folder: str, snapshots: list[str]) -> Warehouse:
+    """A warehouse in which these snapshots can be replaced and any rows appended."""
+    wh = _warehouse(spark)
+    wh.raw.import_part(raw_table(spark, folder), F.col("file_name").isin(snapshots))
+    return wh
+
+
+def _import_window(wh: Warehouse, stage: DataFrame, first: _dt.date, last: _dt.date, days: int) -> None:
+    """Take over the event dates that rebuilds as of first to last replace."""
+    lo, hi = lookback_window(first, days)[0].date(), lookback_window(last, days)[1].date()
+    wh.stage.import_part(stage, in_window(_dt.datetime.combine(lo, _dt.time.min), _dt.datetime.combine(hi, _dt.time.max)))
+
+
+def _stage_copy(spark: SparkSession, folder: str, name: str = "quake_stage") -> Warehouse:
+    wh = _warehouse(spark)
+    wh.stage.import_rows(read_table(spark, folder, name))
     return wh
 
 
@@ -421,7 +435,7 @@ def audit_timestamp(spark: SparkSession, folder: str, as_of: _dt.date = AS_OF, d
 
 def replace_by_source(spark: SparkSession, folder: str) -> DataFrame:
     """The raw table after reloading two snapshots file by file."""
-    wh = _warehouse(spark, folder, raw=True)
+    wh = _raw_warehouse(spark, folder, RELOAD_SNAPSHOTS)
     etl.load_snapshots(wh, _text(spark, folder), RELOAD_SNAPSHOTS)
     return wh.raw.read()
 
@@ -431,14 +445,14 @@ def load_latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     latest = snapshot_files.latest_snapshot(_files(spark, folder), SNAPSHOT_FOLDER).collect()
     if not latest:
         return raw_table(spark, folder)
-    wh = _warehouse(spark, folder, raw=True)
+    wh = _raw_warehouse(spark, folder, [latest[0]["file_name"]])
     etl.load_snapshots(wh, _text(spark, folder), [latest[0]["file_name"]])
     return wh.raw.read()
 
 
 def raw_append(spark: SparkSession, folder: str) -> DataFrame:
     """The raw table after appending every landed snapshot line, without dedup."""
-    wh = _warehouse(spark, folder, raw=True)
+    wh = _raw_warehouse(spark, folder, [])
     rows_ = snapshot_csv.csv_snapshot_scan(_text(spark, folder))
     wh.raw.append(rows_)
     return wh.raw.read()
@@ -446,7 +460,7 @@ def raw_append(spark: SparkSession, folder: str) -> DataFrame:
 
 def csv_bulk_load(spark: SparkSession, folder: str, path: str = BULK_SNAPSHOT) -> DataFrame:
     """The raw table after the positional bulk load, which fails on a bad line."""
-    wh = _warehouse(spark, folder, raw=True)
+    wh = _raw_warehouse(spark, folder, [])
     rows_ = (snapshot_csv.bulk_parse(_text(spark, folder).where(F.col("file_name") == path))
              .withColumn("file_name", F.col("source_file")))
     wh.raw.append(rows_)
@@ -456,7 +470,8 @@ def csv_bulk_load(spark: SparkSession, folder: str, path: str = BULK_SNAPSHOT) -
 def stage_append(spark: SparkSession, folder: str, as_of: _dt.date = AS_OF, days: int = DAYS,
                  run_ts: _dt.datetime = RUN_TS) -> DataFrame:
     """The stage table after appending the window's rows without a delete."""
-    wh = _warehouse(spark, folder, stage=True)
+    wh = _warehouse(spark)
+    wh.stage.import_part(stage_table(spark, folder), F.lit(False))
     wh.stage.append_window(raw_table(spark, folder), as_of, days, run_ts)
     return wh.stage.read()
 
@@ -464,14 +479,16 @@ def stage_append(spark: SparkSession, folder: str, as_of: _dt.date = AS_OF, days
 def replace_window(spark: SparkSession, folder: str, as_of: _dt.date = AS_OF, days: int = DAYS,
                    run_ts: _dt.datetime = RUN_TS) -> DataFrame:
     """The stage table after rebuilding the window from raw."""
-    wh = _warehouse(spark, folder, stage=True)
-    etl.rebuild_window(wh, raw_table(spark, folder), as_of, days, run_ts)
+    wh = _warehouse(spark)
+    _import_window(wh, stage_table(spark, folder), as_of, as_of, days)
+    wh.stage.replace_window(raw_table(spark, folder), as_of, days, run_ts)
     return wh.stage.read()
 
 
 def stage_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """The stage table after rebuilding three run dates in order."""
-    wh = _warehouse(spark, folder, stage=True)
+    wh = _warehouse(spark)
+    _import_window(wh, stage_table(spark, folder), min(BACKFILL_DATES), max(BACKFILL_DATES), DAYS)
     etl.backfill(wh, raw_table(spark, folder), BACKFILL_DATES, DAYS)
     return wh.stage.read()
 
@@ -495,27 +512,28 @@ def window_rebuild_delta(spark: SparkSession, folder: str, as_of: _dt.date = AS_
 
 def ensure_table(spark: SparkSession, folder: str) -> DataFrame:
     """The stage table after creating missing tables and columns."""
-    wh = _warehouse(spark, folder, stage=True)
+    wh = _stage_copy(spark, folder)
     wh.ensure()
     return wh.stage.read()
 
 
 def add_missing_columns(spark: SparkSession, folder: str) -> DataFrame:
     """The old-layout stage table rewritten with depth and raw_time."""
-    wh = _warehouse(spark, folder, stage=True, stage_name="stage_legacy")
+    wh = _stage_copy(spark, folder, "stage_legacy")
     wh.stage.add_missing_columns()
     return wh.stage.read()
 
 
 def drop_columns(spark: SparkSession, folder: str) -> DataFrame:
     """The stage table rewritten in the old layout."""
-    wh = _warehouse(spark, folder, stage=True)
+    wh = _stage_copy(spark, folder)
     wh.stage.drop_added_columns()
     return spark.table(wh.stage.name).select(*STAGE_V1_COLUMNS)
 
 
 def _daily(spark: SparkSession, folder: str, as_of: _dt.date, days: int, run_ts: _dt.datetime):
-    wh = _warehouse(spark, folder, raw=True, stage=True)
+    wh = _raw_warehouse(spark, folder, [feed.snapshot_path(SNAPSHOT_FOLDER, as_of)])
+    _import_window(wh, stage_table(spark, folder), as_of, as_of, days)
     store = SnapshotStore(spark, run_folder(spark, "snapshots"))
     return wh, etl.daily_run(wh, store, _docs(spark, folder), SNAPSHOT_FOLDER, as_of, days, run_ts)
 
@@ -598,7 +616,7 @@ def snapshot_change_log(spark: SparkSession, folder: str) -> DataFrame:
 
 def stage_history_merge(spark: SparkSession, folder: str) -> DataFrame:
     """The stage table written anew with the legacy rows in it and all event times in UTC."""
-    wh = Warehouse(spark, run_folder(spark, "warehouse"))
+    wh = _warehouse(spark)
     wh.stage.ensure()
     wh.stage.import_rows(history.merged_history(stage_table(spark, folder), read_table(spark, folder, "stage_legacy")))
     return wh.stage.read()

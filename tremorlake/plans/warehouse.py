@@ -19,7 +19,7 @@ import datetime as _dt
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tremorlake.functions.time import lookback_window
@@ -83,6 +83,25 @@ class _Table:
         self.wh = warehouse
         self.spark = warehouse.spark
         self.name = name
+        self.elsewhere: DataFrame | None = None
+
+    def stored(self) -> DataFrame:
+        """The rows in this table's own partitions, in the current layout."""
+        raise NotImplementedError
+
+    def read(self) -> DataFrame:
+        """All rows, with those that :meth:`import_part` left where they are."""
+        return self.stored() if self.elsewhere is None else self.stored().unionByName(self.elsewhere)
+
+    def import_part(self, rows: DataFrame, touched: Column) -> None:
+        """Take over the rows that appends and replacements will touch; the rest is read from where it is.
+
+        ``touched`` selects whole partitions.  Changes of the layout rewrite all
+        rows, so they need a table filled by ``import_rows``.
+        """
+        touched = F.coalesce(touched, F.lit(False))
+        self.import_rows(rows.where(touched))
+        self.elsewhere = rows.select(*self.stored().columns).where(~touched)
 
     def exists(self) -> bool:
         return self.spark.catalog.tableExists(self.name)
@@ -122,7 +141,7 @@ class RawTable(_Table):
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} ({_ddl(data)}, file_name STRING) "
                        "USING parquet PARTITIONED BY (file_name)")
 
-    def read(self) -> DataFrame:
+    def stored(self) -> DataFrame:
         return maintenance.raw_rows(self.spark.table(self.name))
 
     def import_rows(self, rows: DataFrame) -> None:
@@ -150,9 +169,8 @@ class RawTable(_Table):
         empty.  New ids are above every stored id.
         """
         self.ensure()
-        current = self.read()
-        deleted = current.where(F.col("file_name").isin(paths)).count()
-        numbered = maintenance.assign_ids(rows.where(F.col("file_name").isin(paths)), current)
+        deleted = self.stored().where(F.col("file_name").isin(paths)).count()
+        numbered = maintenance.assign_ids(rows.where(F.col("file_name").isin(paths)), self.read())
         observed = Observation("raw_reload")
         content = maintenance.raw_rows(numbered).observe(
             observed, F.count(F.lit(1)).alias("loaded"), F.collect_set("file_name").alias("paths"))
@@ -172,7 +190,7 @@ class RawTable(_Table):
 
     def delete_source(self, path: str) -> int:
         """Remove the rows loaded from ``path``."""
-        deleted = self.read().where(maintenance.from_source(path)).count()
+        deleted = self.stored().where(maintenance.from_source(path)).count()
         if deleted:
             self._clear_partition("file_name", _quote(path))
         return deleted
@@ -195,7 +213,7 @@ class StageTable(_Table):
             self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({_ddl(missing)})")
         return [f.name for f in missing]
 
-    def read(self) -> DataFrame:
+    def stored(self) -> DataFrame:
         return maintenance.stage_columns(self.spark.table(self.name))
 
     def _with_partition(self, rows: DataFrame) -> DataFrame:
@@ -288,7 +306,7 @@ class StageTable(_Table):
         return WindowRun(before.get["deleted"], after.get["added"])
 
     def recent(self, n: int = 500) -> DataFrame:
-        """The newest ``n`` rows (NULL ``dt`` first, ties by id), reading few partitions.
+        """The newest ``n`` stored rows (NULL ``dt`` first, ties by id), reading few partitions.
 
         Row counts per ``event_date`` come from Parquet footers; only the
         NULL-date partition and the newest dates that can hold the answer are
