@@ -5,7 +5,6 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from tremorlake.operators import analytics, maintenance
 from tremorlake.plans import dashboard, jobs

@@ -13,7 +13,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tremorlake.functions.time import event_date
 from tremorlake.functions.values import clean, format_fixed2, usable
@@ -290,13 +289,6 @@ SELECT s.*, (SELECT coalesce(string_agg(region, ', ' ORDER BY rank), '') FROM t
 FROM s
 """
 
-ANALYSIS_SCHEMA = T.StructType([
-    T.StructField("dt", T.TimestampNTZType()), T.StructField("region", T.StringType()),
-    T.StructField("place", T.StringType()), T.StructField("magnitude", T.DoubleType()),
-    T.StructField("latitude", T.DoubleType()), T.StructField("longitude", T.DoubleType()),
-    T.StructField("depth", T.DoubleType()),
-])
-
 
 def region_daily_activity(stage: DataFrame) -> DataFrame:
     """Rows per region and calendar date (NULL region or dt left out)."""

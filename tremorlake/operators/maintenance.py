@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tremorlake.functions.time import ntz_literal
 from tremorlake.operators.ranking import max_id, new_ids
-from tremorlake.schemas import RAW_COLUMNS, STAGE_COLUMNS, STAGE_V1_COLUMNS, STAGE_V2_ADDED, STAGE
+from tremorlake.schemas import RAW_COLUMNS, STAGE_COLUMNS, STAGE_V1_COLUMNS, STAGE
 
 
 def from_source(path: str) -> Column:
@@ -70,9 +70,6 @@ def stage_columns(rows: DataFrame) -> DataFrame:
     return rows.select(*STAGE_COLUMNS)
 
 
-ADDED_COLUMNS = STAGE_V2_ADDED
-
-
 # --- reference SQL (DuckDB) -------------------------------------------------
 # Each constant states a job's whole output over the exported tables.  The
 # fragments below are the place rules, NaN cleaning and window bounds in SQL.
