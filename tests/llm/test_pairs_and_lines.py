@@ -67,6 +67,15 @@ def test_boilerplate_lines_are_cut(spark):
     assert boilerplate_lines.without_boilerplate(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("pages", [3, 9, 30, 300])
+def test_boilerplate_depends_on_the_share_and_not_on_the_size_of_a_host(spark, pages):
+    often = max(3, pages // 10)
+    rows = [(i, "\n".join(["Menu", f"body {i}"] + ["Section"] * (i < often) + ["Quote"] * (i < max(2, pages // 30))), "site") for i in range(pages)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    kept = [line for r in boilerplate_lines.without_boilerplate(docs).collect() for line in r.text.split("\n")]
+    assert sorted(set(kept)) == sorted(["Quote"] + [f"body {i}" for i in range(pages)])
+
+
 def test_contamination_survives_replaced_words(spark):
     rng = random.Random(5)
     item = [rng.choice(WORDS) for _ in range(30)]

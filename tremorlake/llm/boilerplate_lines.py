@@ -7,17 +7,25 @@ from pyspark.sql import functions as F
 
 from tremorlake.llm.storage import BROADCAST_ROWS, saved
 
+#: Pages come from a site's few page templates, and a template's own lines stand on all
+#: of its pages. One page in twenty finds the lines of every template of a site that
+#: spreads its pages over up to twenty of them.
+MAX_SHARE = 0.05
+#: A line of two pages may come from one page and its copy; from three on it counts as repeated.
+MIN_PAGES = 3
+
 
 def _line_hash(line: Column) -> Column:
     return F.xxhash64(F.trim(line))
 
 
 def boilerplate(docs: DataFrame, text_col: str = "text", host_col: str = "source", *,
-                max_share: float = 0.08, min_pages: int = 10) -> DataFrame:
+                max_share: float = MAX_SHARE, min_pages: int = MIN_PAGES) -> DataFrame:
     """Rows (host, lines): the hashes of each host's boilerplate lines.
 
     A line is boilerplate if it stands on at least min_pages pages of the host and
-    on more than max_share of them. A host has at most as many such lines as an
+    on more than max_share of them. Hosts of all sizes are held to the same share;
+    min_pages only says what counts as repeated. A host has at most as many such lines as an
     average page has lines, divided by max_share.
     """
     pages = docs.select(F.coalesce(F.col(host_col).cast("string"), F.lit("")).alias("host"),
@@ -31,7 +39,7 @@ def boilerplate(docs: DataFrame, text_col: str = "text", host_col: str = "source
 
 
 def without_boilerplate(docs: DataFrame, text_col: str = "text", host_col: str = "source", *,
-                        max_share: float = 0.08, min_pages: int = 10) -> DataFrame:
+                        max_share: float = MAX_SHARE, min_pages: int = MIN_PAGES) -> DataFrame:
     """The rows of docs with boilerplate lines cut from their texts, and dropped_lines, their number.
 
     Lines are compared without the spaces around them; blank lines always stay.

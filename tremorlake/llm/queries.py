@@ -45,7 +45,7 @@ def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def documents_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document without the lines that its source repeats on more than 8 % of its documents."""
+    """Every document without the lines that its source repeats on more than 5 % of its documents."""
     return boilerplate_lines.without_boilerplate(_table(spark, folder, "documents"))
 
 
