@@ -171,10 +171,20 @@ def test_cluster_tree_nests_and_matches_zoom_clusters(spark):
     df = _stage(spark, rows)
     tree = maps.marker_cluster_tree(df, max_zoom=6)
     per_zoom = {r.zoom: r.total for r in tree.groupBy("zoom").agg(F.sum("count").alias("total")).collect()}
-    assert per_zoom == {z: 500 for z in range(7)}
+    assert per_zoom == {z: 500 for z in range(8)}
     z3 = {(r.cell_y, r.cell_x): r["count"] for r in tree.where("zoom = 3").collect()}
     flat = {(r.cell_y, r.cell_x): r["count"] for r in maps.marker_clusters(df, zoom=3).collect()}
     assert z3 == flat
     child = tree.where("zoom = 4").select("parent_y", "parent_x", "count")
     sums = {(r.parent_y, r.parent_x): r.s for r in child.groupBy("parent_y", "parent_x").agg(F.sum("count").alias("s")).collect()}
     assert sums == z3
+
+
+def test_cluster_tree_separates_events_at_one_place(spark):
+    df = _stage(spark, [(i, None, None, 1.0, 1.0, 10.0, lon) for i, lon in enumerate((20.0, 20.0, 20.0001, None))])
+    tree = maps.marker_cluster_tree(df)
+    (cell,) = tree.where("zoom = 16").collect()
+    events = tree.where("zoom = 17").collect()
+    assert cell["count"] == 3 and cell.id is None
+    assert sorted((e.id, e.longitude, e["count"]) for e in events) == [(0, 20.0, 1), (1, 20.0, 1), (2, 20.0001, 1)]
+    assert {(e.parent_y, e.parent_x) for e in events} == {(cell.cell_y, cell.cell_x)}

@@ -91,9 +91,10 @@ def test_cluster_tree_matches_sql(spark, sf001):
     from compare import duckdb_rows
     from tremorlake.operators import maps
     cols, expected = duckdb_rows(sf001, maps.MARKER_CLUSTER_TREE_SQL)
-    want = {r[:3]: r[3:] for r in expected}
-    got = {tuple(r)[:3]: tuple(r)[3:] for r in jobs.marker_cluster_tree(spark, sf001).collect()}
-    assert got.keys() == want.keys()
+    rows = [tuple(r) for r in jobs.marker_cluster_tree(spark, sf001).collect()]
+    want = {(*r[:3], r[8]): r[3:8] for r in expected}
+    got = {(*r[:3], r[8]): r[3:8] for r in rows}
+    assert got.keys() == want.keys() and len(got) == len(rows) == len(expected)
     for key, (count, lat, lon, py, px) in got.items():
         w = want[key]
         assert (count, py, px) == (w[0], w[3], w[4]), key

@@ -18,7 +18,7 @@ from tremorlake.operators.ranking import exact_median
 
 HEAT_CELL_DEG = 2.5
 CLUSTER_ZOOM = 3
-# Deepest zoom of the cluster hierarchy: cells of 90 / 2^16 degrees (~150 m).
+# Deepest zoom with cells in the cluster hierarchy: 90 / 2^16 degrees (~150 m).
 MAX_CLUSTER_ZOOM = 16
 
 
@@ -139,20 +139,23 @@ GROUP BY 1, 2
 
 def marker_cluster_tree(stage: DataFrame, max_zoom: int = MAX_CLUSTER_ZOOM,
                         min_zoom: int = 0) -> DataFrame:
-    """Grid clusters at every zoom from ``min_zoom`` to ``max_zoom``, as a tree.
+    """Grid clusters at every zoom from ``min_zoom`` to ``max_zoom``, and single events below, as a tree.
 
     Cells halve per zoom level, so a cell at zoom ``z + 1`` lies in exactly
     one cell at zoom ``z``: its parent is ``(floor(cell_y / 2), floor(cell_x /
     2))``.  Rows are first aggregated into cells at ``max_zoom``; each of
     those cells is then expanded to its ancestor at every level and all levels
-    are aggregated together, so the whole tree is two aggregates.
-    Columns: zoom, cell_y, cell_x, count, latitude, longitude (centroid),
-    parent_y, parent_x (NULL at ``min_zoom``).
+    are aggregated together, so all cells take two aggregates.  Level
+    ``max_zoom + 1`` has one row for each located row, with its id and
+    position, below its cell at ``max_zoom``; so events at one place stay apart.
+    Columns: zoom, cell_y, cell_x (NULL for single events), count, latitude,
+    longitude (centroid), parent_y, parent_x (NULL at ``min_zoom``), id (NULL
+    for cells).
     """
     c = cluster_cell_deg(max_zoom)
+    leaf_y, leaf_x = F.floor(F.col("latitude") / c), F.floor(F.col("longitude") / c)
     leaves = (_located(stage)
-              .groupBy(F.floor(F.col("latitude") / c).alias("leaf_y"),
-                       F.floor(F.col("longitude") / c).alias("leaf_x"))
+              .groupBy(leaf_y.alias("leaf_y"), leaf_x.alias("leaf_x"))
               .agg(F.count(F.lit(1)).alias("n"),
                    F.sum("latitude").alias("lat_sum"), F.sum("longitude").alias("lon_sum")))
     zooms = F.sequence(F.lit(min_zoom), F.lit(max_zoom))
@@ -164,12 +167,16 @@ def marker_cluster_tree(stage: DataFrame, max_zoom: int = MAX_CLUSTER_ZOOM,
              .agg(F.sum("n").alias("count"), F.sum("lat_sum").alias("lat_sum"),
                   F.sum("lon_sum").alias("lon_sum")))
     has_parent = F.col("zoom") > min_zoom
-    return cells.select(
+    clusters = cells.select(
         F.col("zoom").cast("int").alias("zoom"), "cell_y", "cell_x", "count",
         (F.col("lat_sum") / F.col("count")).alias("latitude"),
         (F.col("lon_sum") / F.col("count")).alias("longitude"),
         F.when(has_parent, F.floor(F.col("cell_y") / 2)).alias("parent_y"),
         F.when(has_parent, F.floor(F.col("cell_x") / 2)).alias("parent_x"))
+    events = _located(stage).select(
+        F.lit(max_zoom + 1).alias("zoom"), F.lit(1).cast("long").alias("count"), "latitude", "longitude",
+        leaf_y.alias("parent_y"), leaf_x.alias("parent_x"), "id")
+    return clusters.unionByName(events, allowMissingColumns=True)
 
 
 def _escape_sql(x: str) -> str:
@@ -189,7 +196,7 @@ MARKER_POPUP_SQL = (
     "'<b>Depth:</b> ' || coalesce(" + _fixed2_sql("depth") + ", 'n/a') || ' km' AS popup FROM quake_stage")
 
 MARKER_CLUSTER_TREE_SQL = """
-WITH l AS (SELECT floor(latitude / (90.0 / 65536)) AS ly, floor(longitude / (90.0 / 65536)) AS lx, latitude, longitude
+WITH l AS (SELECT floor(latitude / (90.0 / 65536)) AS ly, floor(longitude / (90.0 / 65536)) AS lx, latitude, longitude, id
            FROM quake_stage
            WHERE latitude IS NOT NULL AND CAST(latitude AS VARCHAR) NOT IN ('nan', '-nan')
              AND longitude IS NOT NULL AND CAST(longitude AS VARCHAR) NOT IN ('nan', '-nan')),
@@ -198,6 +205,8 @@ z AS (SELECT CAST(t.z AS INTEGER) AS zoom, CAST(floor(ly / pow(2, 16 - t.z)) AS
       FROM l, range(0, 17) t(z))
 SELECT zoom, cell_y, cell_x, count(*) AS count, avg(latitude) AS latitude, avg(longitude) AS longitude,
        CASE WHEN zoom > 0 THEN CAST(floor(cell_y / 2) AS BIGINT) END AS parent_y,
-       CASE WHEN zoom > 0 THEN CAST(floor(cell_x / 2) AS BIGINT) END AS parent_x
+       CASE WHEN zoom > 0 THEN CAST(floor(cell_x / 2) AS BIGINT) END AS parent_x, NULL AS id
 FROM z GROUP BY zoom, cell_y, cell_x
+UNION ALL
+SELECT 17, NULL, NULL, 1, latitude, longitude, CAST(ly AS BIGINT), CAST(lx AS BIGINT), id FROM l
 """

@@ -238,7 +238,7 @@ def marker_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def marker_cluster_tree(spark: SparkSession, folder: str) -> DataFrame:
-    """Grid clusters at every zoom level, linked to their parent cells."""
+    """Grid clusters at every zoom level and single events, linked to their parent cells."""
     return maps.marker_cluster_tree(stage_table(spark, folder))
 
 
