@@ -101,6 +101,27 @@ def test_licenses_are_found_and_inherited(spark):
     assert licenses.scan(files.limit(0)).count() == 0
 
 
+def test_full_texts_headers_and_close_variants_have_their_own_license(spark):
+    texts = {name: known[-1] for name, known in licenses.long_templates().items()}
+    rows = {f"{name}/LICENSE": (name, f"Copyright (c) 2020 Some Body\n\n{text}") for name, text in texts.items()}
+    commented = "\n".join(f" * {line}" for line in licenses.HEADERS["LGPL-2.1"].replace("License", "License\n").split("\n"))
+    rows |= {"h.c": ("LGPL-2.1", f"/* Copyright 2001\n * Tool is {commented}\n */\nint main() {{}}"),
+             "readme": ("MIT", "A tool.\n" * 300 + texts["MIT"] + "\nThanks to all.\n" * 300)}
+    lines = {"Licensed under the MIT license.": "MIT", "This work is licensed under the GNU General Public License, version 2.": "GPL-2.0",
+             "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0",
+             "This work is licensed under the GNU Lesser General Public License, version 3": "LGPL-3.0",
+             "This work is licensed under the GNU Affero General Public License, version 3": "AGPL-3.0",
+             "Licensed under CC BY-SA 4.0.": "CC-BY-SA-4.0", "Licensed under CC BY-ND 4.0.": "CC-BY-ND-4.0", "Licensed under CC BY 4.0": "CC-BY-4.0",
+             "Licensed under the Apache License, Version 1.1": None, "# SPDX-License-Identifier: BSD-2-Clause": "BSD-2-Clause",
+             "// SPDX-License-Identifier: GPL-2.0-or-later OR MIT": "GPL-2.0 OR MIT"}
+    rows |= {f"line{i}": (name, line) for i, (line, name) in enumerate(lines.items())}
+    # Made-up prose, so that the terms of licences are rarer than others.
+    rows |= {f"prose{i}": (None, " ".join(random.Random(i).choices(WORDS + ["the", "of", "and", "to", "is"], k=60))) for i in range(60)}
+    files = spark.createDataFrame([(i, path, text) for i, (path, (_, text)) in enumerate(rows.items())], "file_id long, path string, text string")
+    found = {r["path"]: r["license"] for r in licenses.scan(files).collect()}
+    assert found == {path: name for path, (name, _) in rows.items()}
+
+
 def test_many_boilerplate_lines_are_not_broadcast(spark, monkeypatch):
     docs = spark.createDataFrame([(i, f"menu\nbody {i}", "site") for i in range(20)], "doc_id long, text string, source string")
     for limit, hinted in ((1, True), (0, False)):
