@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorlake.llm import (boilerplate_lines, byte_bpe, chat_format, contamination, language_id, language_model,
-                            licenses, near_duplicates, token_counts, vector_search)
+                            licenses, near_duplicates, token_counts, url_filters, vector_search)
 
 
 def _ranks(name: str = "byte_bpe_multi_50k.tiktoken") -> str:
@@ -86,3 +86,9 @@ def formatted_conversations(conversations: DataFrame) -> DataFrame:
 def file_licenses(files: DataFrame) -> DataFrame:
     """Licence of every file, given as rows (doc_id, path, text)."""
     return licenses.scan(files, id_col="doc_id")
+
+
+def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Verdict on the address of every web page under a small set of rules for hosts and paths."""
+    rules = url_filters.rule_table(spark, allow=["org/", "com/fr/"], block=["example.org/es/", "example.org/en/1", "com/de/"])
+    return url_filters.judge(_table(spark, folder, "pages"), rules)
