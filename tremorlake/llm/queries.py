@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tremorlake.llm.storage import saved, with_ids
 from tremorlake.llm import (boilerplate_lines, byte_bpe, chat_format, contamination, language_id, language_model,
-                            licenses, near_duplicates, token_counts, url_filters, vector_search)
+                            licenses, near_duplicates, token_counts, url_filters, vector_codes, vector_search)
 
 
 def _ranks(name: str = "byte_bpe_multi_50k.tiktoken") -> str:
@@ -92,3 +94,13 @@ def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Verdict on the address of every web page under a small set of rules for hosts and paths."""
     rules = url_filters.rule_table(spark, allow=["org/", "com/fr/"], block=["example.org/es/", "example.org/en/1", "com/de/"])
     return url_filters.judge(_table(spark, folder, "pages"), rules)
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Codes of every embedding, its error, the error of all embeddings of its label, and a digest of the codebooks."""
+    coded, books = vector_codes.compress(_table(spark, folder, "embeddings"), keep=["label"])
+    coded = saved(coded.withColumn("group", F.coalesce(F.col("label").cast("string"), F.lit(""))), "vector-codes")
+    by_label = saved(coded.groupBy("group").agg(F.sum("error").alias("label_error")), "label-errors")
+    digest = hashlib.sha256(",".join(map(str, books.flatten())).encode()).hexdigest()
+    return with_ids(coded, by_label, "group", "inner").select(
+        "vec_id", F.lower(F.hex("codes")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
