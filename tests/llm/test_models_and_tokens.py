@@ -31,6 +31,7 @@ def test_token_ids_equal_the_public_library(spark, ranks_path):
         text = "no id" if row["doc_id"] is None else ODD_TEXTS[row["doc_id"]] or ""
         assert np.frombuffer(row["token_ids"], "<u4").tolist() == public.encode_ordinary(text)
         assert bytes(row["decoded"]).decode() == text
+    assert sorted(map(str, byte_bpe.encode(docs, ranks_path, decoded=True).collect())) == sorted(map(str, found))
     assert len(found) == len(ODD_TEXTS) + 1 and byte_bpe.encode(docs.limit(0), ranks_path).count() == 0
 
 
@@ -77,10 +78,12 @@ def test_model_probabilities_add_up_and_beat_single_tokens(spark):
     assert [r["score"] for r in language_model.score(rows.where("doc_id = 2"), empty).collect()] == [0.0]
 
 
-def test_nearest_vectors_equal_a_full_scan(spark):
+@pytest.mark.parametrize("outlier", [0.0, 70_000.0, 2.0 ** 24])
+def test_nearest_vectors_equal_a_full_scan(spark, outlier):
     rng = np.random.default_rng(1)
     vectors = [v.tolist() for v in rng.normal(size=(400, 8)).astype("float32")]
     vectors[5:40] = [vectors[0]] * 35
+    vectors[77] = [outlier, *vectors[77][1:]]
     rows = [(i, v, 1) for i, v in enumerate(vectors)] + [(1000, None, 1), (1100, [math.nan] * 8, 1), (1200, [None] * 8, 1), (1300, [1.0], 1)]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<float>, score int")
     found = {}

@@ -90,25 +90,34 @@ def replay_merges(words: list[bytes], ranks: dict[bytes, int]) -> list[bytes]:
     return [b"".join(map(packed.__getitem__, filter(None, token[a:b]))) for a, b in zip(starts, starts[1:])]
 
 
-def encode(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def encode(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text", decoded: bool = False) -> DataFrame:
     """Rows (id, token_ids) for each row of docs: the whole text's ids, 4 little-endian bytes each.
 
-    No text is read as a special token. A null or empty text has no ids; repeated
-    rows and rows without id stay. Other columns are ignored.
+    With decoded, the same step also decodes the ids again, into a column as decode()
+    gives it. No text is read as a special token. A null or empty text has no ids;
+    repeated rows and rows without id stay. Other columns are ignored.
     """
     lines = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ranks = parse_ranks(lines.value)
+        tokens = {rank: token for token, rank in ranks.items()} if decoded else {}
         known: dict[str, bytes] = {}
         for batch in batches:
             for start, texts in pretoken_groups(batch.column(1)):
                 learn(known, texts, lambda words: replay_merges(words, ranks))
-                ids = pa.array([b"".join(map(known.__getitem__, text)) for text in texts], pa.binary())
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, len(texts)), ids], [id_col, "token_ids"])
+                ids = [b"".join(map(known.__getitem__, text)) for text in texts]
+                columns = {id_col: batch.column(0).slice(start, len(texts)), "token_ids": pa.array(ids, pa.binary())}
+                if decoded:
+                    columns["decoded"] = pa.array([_text_of(x, tokens) for x in ids], pa.binary())
+                yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
     source = in_small_batches(docs).select(F.col(id_col), F.col(text_col).cast("string"))
-    return source.mapInArrow(run, f"`{id_col}` {source.schema[0].dataType.simpleString()}, token_ids binary")
+    return source.mapInArrow(run, f"`{id_col}` {source.schema[0].dataType.simpleString()}, token_ids binary" + ", decoded binary" * decoded)
+
+
+def _text_of(ids: bytes, tokens: dict[int, bytes]) -> bytes:
+    return b"".join(map(tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
 def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
@@ -123,8 +132,7 @@ def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 part = batch.slice(start, 256)
-                texts = [None if ids is None else b"".join(map(tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
-                         for ids in part.column("token_ids").to_pylist()]
+                texts = [None if ids is None else _text_of(ids, tokens) for ids in part.column("token_ids").to_pylist()]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.binary())], [*part.schema.names, "decoded"])
 
     encoded = encoded.drop("decoded")

@@ -28,7 +28,7 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's token ids and of the bytes that the ids decode to."""
-    decoded = byte_bpe.decode(byte_bpe.encode(_table(spark, folder, "documents"), _ranks()), _ranks())
+    decoded = byte_bpe.encode(_table(spark, folder, "documents"), _ranks(), decoded=True)
     return decoded.select("doc_id", (F.length("token_ids") / 4).cast("long").alias("n_tokens"),
                           F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
