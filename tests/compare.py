@@ -13,7 +13,7 @@ import duckdb
 
 def duckdb_rows(folder: str, sql: str, extra_views: dict[str, str] | None = None):
     con = duckdb.connect()
-    for path in glob.glob(os.path.join(folder, "*.parquet")):
+    for path in filter(os.path.isfile, glob.glob(os.path.join(folder, "*.parquet"))):
         name = os.path.basename(path)[: -len(".parquet")]
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     for name, body in (extra_views or {}).items():

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tremorlake.operators.ranking import exact_median
+from tremorlake.plans import etl
 from tremorlake.plans.warehouse import Warehouse
 from tremorlake.session import run_folder
 from tremorlake.sources import feed
@@ -47,6 +48,14 @@ def test_only_one_complete_document_is_usable(spark):
     assert [(r["place"], r["time"]) for r in rows] == [("a", 5), ("e", None), ("f", None)]
 
 
+@pytest.mark.parametrize("text, complete", [
+    ('\n\t {"features": []} \n', True), ("[]", True), ("3", True), ('{"features": []}] garbage', False), ('{"features": []}, "end": 1}', False),
+    ("{'features': []}", False), ('{"features": []', False), ('{"features": []} {}', False), ("1, 2", False), ("", False), ("busy", False), (None, False)])
+def test_complete_bodies(spark, text, complete):
+    found = spark.createDataFrame([(text,)], "body string").select(feed.is_complete(F.col("body"))).first()[0]
+    assert found == complete
+
+
 def test_a_quoted_field_may_have_any_length(spark):
     long = "x, " * 100_000
     rows = csv_snapshot_scan(lines(spark, f'1,"{long}",1,2,3,4,f.csv')).collect()
@@ -68,14 +77,30 @@ def test_bulk_load_of_valid_lines_keeps_rows_without_source(spark):
     assert {r["place"]: r["file_name"] for r in warehouse.raw.read().collect()} == {"a": "f.csv", "b": None}
 
 
-def test_line_breaks_in_places_survive_a_stored_snapshot(spark, tmp_path):
+def test_line_breaks_in_places_survive_the_daily_run(spark):
     places = ["one\ntwo", "three\r\nfour", 'five "six", seven', "plain"]
-    rows = spark.createDataFrame([(k, p, 1.0, 2.0, 3.0, 4.0, "/d/f.csv") for k, p in enumerate(places)],
-                                 "time long, place string, magnitude double, longitude double, latitude double, depth double, file_name string")
-    store = SnapshotStore(spark, str(tmp_path))
-    store.write(rows, "/d/f.csv")
-    landed = csv_snapshot_scan(landed_lines(spark, store.location("/d/f.csv"), "/d/f.csv"))
-    assert {r["time"]: r["place"] for r in landed.collect()} == dict(enumerate(places))
+    run = run_folder(spark, "test-daily")
+    warehouse = Warehouse(spark, f"{run}/warehouse")
+    etl.daily_run(warehouse, SnapshotStore(spark, f"{run}/files"), responses(spark, (0, 200, body(*places))), "/d", DAY.date(), 15, DAY)
+    assert sorted(r["place"] for r in warehouse.raw.read().collect()) == sorted(places)
+
+
+def test_a_cut_off_line_costs_only_itself(spark, tmp_path):
+    # Made up: the third line was cut off inside quotes.
+    data = [f'{k},"place {k}, NV",1.0,2.0,3.0,4.0,/d/f.csv' for k in range(10)]
+    data[2] = data[2][:9]
+    for chunk, rows in (("a", data), ("b", []), ("c", [data[0], "", HEADER])):
+        (tmp_path / f"{chunk}.csv").write_text("\n".join([HEADER, *rows]) + "\n")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "120")
+    try:
+        landed = landed_lines(spark, str(tmp_path), "/d/f.csv")
+        assert landed.where("line_no = 1").count() == 3
+        assert sorted(r["time"] for r in csv_snapshot_scan(landed).collect()) == [0, 0, 1, 3, 4, 5, 6, 7, 8, 9]
+        assert [r["reason"] for r in snapshot_validation(landed).collect()] == ["unparsable"]
+        assert landed.select("line_no", "chunk").distinct().count() == 14
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
 
 
 def test_replacing_a_page_keeps_the_others_in_any_time_zone(spark, tmp_path):

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorlake.functions.time import lookback_window
-from tremorlake.operators import analytics, audit, history, maintenance, maps, regression, rows, transform
+from tremorlake.operators import aftershocks, analytics, audit, history, maintenance, maps, regression, rows, transform
 from tremorlake.operators.maintenance import in_window, stamp_created_at, without_source, without_window
 from tremorlake.plans import dashboard, etl
 from tremorlake.plans.warehouse import Warehouse
@@ -249,6 +249,11 @@ def event_copies_report(spark: SparkSession, folder: str) -> DataFrame:
     return audit.event_copies_report(raw_table(spark, folder))
 
 
+def aftershock_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """The strongest event that each stage row is an aftershock of, if any."""
+    return aftershocks.aftershock_catalog(stage_table(spark, folder))
+
+
 def magnitude_revision_report(spark: SparkSession, folder: str) -> DataFrame:
     """Events whose raw copies carry different magnitudes."""
     return audit.magnitude_revision_report(raw_table(spark, folder))
