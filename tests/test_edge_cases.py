@@ -13,7 +13,7 @@ from tremorlake.functions import (
 from tremorlake.operators import analytics, maps, regression
 from tremorlake.operators.maintenance import in_window
 from tremorlake.operators.maintenance import assign_ids
-from tremorlake.operators.ranking import exact_median
+from tremorlake.operators.ranking import exact_medians, value_counts
 
 
 PLACES = [
@@ -100,13 +100,17 @@ def test_center_skips_missing(spark):
     assert (row.mean, row.median) == (4.0, 2.5)
 
 
-def test_exact_median_by_bucket_narrowing(spark):
+def median(df, col):
+    return exact_medians(value_counts(df, [col]), [col]).first()[0]
+
+
+def test_exact_medians(spark):
     values = [float(v) * 0.37 - 1000 for v in range(20_001)]
     df = spark.createDataFrame([(v,) for v in values], "x double")
-    assert exact_median(df, "x", buckets=16) == sorted(values)[10_000]
+    assert median(df, "x") == sorted(values)[10_000]
     df2 = spark.createDataFrame([(v,) for v in values[:-1]], "x double")
     s = sorted(values[:-1])
-    assert exact_median(df2, "x", buckets=16) == (s[9_999] + s[10_000]) / 2
+    assert median(df2, "x") == (s[9_999] + s[10_000]) / 2
 
 
 def test_moving_average_and_peak(spark):

@@ -7,7 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from tremorlake.operators.ranking import exact_median
+from tremorlake.operators.ranking import exact_medians, value_counts
 from tremorlake.plans import etl
 from tremorlake.plans.warehouse import Warehouse
 from tremorlake.session import run_folder
@@ -121,4 +121,4 @@ def test_replacing_a_page_keeps_the_others_in_any_time_zone(spark, tmp_path):
 @pytest.mark.parametrize("values, median", [
     ([1.0, math.inf, 3.0], 3.0), ([-math.inf, -math.inf, 5.0], -math.inf), ([1.0, 2.0, math.inf, -math.inf], 1.5), ([None, math.nan], None)])
 def test_median_with_infinite_values(spark, values, median):
-    assert exact_median(spark.createDataFrame([(v,) for v in values], "v double"), "v") == median
+    assert exact_medians(value_counts(spark.createDataFrame([(v, 1.0) for v in values], "v double, w double"), ["w", "v"]), ["w", "v"]).first() == (1.0, median)

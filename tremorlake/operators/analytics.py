@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tremorlake.functions.time import event_date
 from tremorlake.functions.values import clean, format_fixed2, usable
-from tremorlake.operators.ranking import exact_median
+from tremorlake.operators.ranking import exact_medians, value_counts
 
 HISTOGRAM_BINS = 19
 
@@ -105,9 +105,9 @@ FROM e
 
 def magnitude_center(stage: DataFrame) -> DataFrame:
     """One row: exact mean and exact median of the usable magnitudes."""
-    mean = usable_magnitudes(stage).agg(F.avg("m")).first()[0]
-    median = exact_median(stage, "magnitude")
-    return stage.sparkSession.createDataFrame([(mean, median)], "mean double, median double")
+    counts = value_counts(stage, ["magnitude"])
+    mean = counts.agg((F.sum(F.col("v") * F.col("n")) / F.sum("n")).alias("mean"))
+    return mean.select("mean", exact_medians(counts, ["magnitude"]).scalar().alias("median"))
 
 
 MAGNITUDE_CENTER_SQL = """
@@ -125,10 +125,8 @@ def magnitude_center_approx(stage: DataFrame, accuracy: int = 10_000) -> DataFra
 
 def magnitude_distribution(stage: DataFrame) -> DataFrame:
     """The histogram rows, each carrying the mean and median the chart marks."""
-    center = magnitude_center(stage).first()
-    return (magnitude_histogram(stage)
-            .withColumn("mean", F.lit(center["mean"]).cast("double"))
-            .withColumn("median", F.lit(center["median"]).cast("double")))
+    center = magnitude_center(stage).select(F.struct("mean", "median")).scalar()
+    return magnitude_histogram(stage).withColumns({"mean": center["mean"], "median": center["median"]})
 
 
 def daily_counts(stage: DataFrame) -> DataFrame:

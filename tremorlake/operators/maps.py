@@ -14,7 +14,7 @@ from tremorlake.functions.time import format_stamp
 from tremorlake.functions.values import (
     clean, format_fixed2, html_escape, magnitude_class, usable,
 )
-from tremorlake.operators.ranking import exact_median
+from tremorlake.operators.ranking import exact_medians, value_counts
 
 HEAT_CELL_DEG = 2.5
 CLUSTER_ZOOM = 3
@@ -33,9 +33,8 @@ def _located(stage: DataFrame) -> DataFrame:
 
 def map_center(stage: DataFrame) -> DataFrame:
     """Independent exact medians of latitude and longitude."""
-    lat = exact_median(stage, "latitude")
-    lon = exact_median(stage, "longitude")
-    return stage.sparkSession.createDataFrame([(lat, lon)], "center_lat double, center_lon double")
+    cols = ["latitude", "longitude"]
+    return exact_medians(value_counts(stage, cols), cols).toDF("center_lat", "center_lon")
 
 
 MAP_CENTER_SQL = """
