@@ -6,6 +6,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from tremorlake.operators import analytics
 from tremorlake.plans import etl, jobs
 from tremorlake.plans.warehouse import Warehouse
 from tremorlake.schemas import STAGE_COLUMNS
@@ -132,3 +133,23 @@ def test_recent_rows_from_partitions_equal_full_top_k(spark, tiny):
     wh = _warehouse(spark, tiny, stage=True)
     for n in (1, 7, 500, 10_000):
         assert _rows(wh.stage.recent(n), drop=()) == _rows(recent_events(wh.stage.read(), n), drop=())
+
+
+def test_summary_follows_rebuilt_windows(spark, tiny):
+    raw, stage = (read_table(spark, tiny, name) for name in ("quake_raw", "quake_stage"))
+    warehouse = Warehouse(spark, run_folder(spark, "test-summary"))
+    warehouse.stage.import_rows(stage)
+
+    def same():
+        kept, whole = warehouse.stage.summary().first().asDict(), analytics.stage_stats(warehouse.stage.read()).first().asDict()
+        assert kept.pop("avg_magnitude") == pytest.approx(whole.pop("avg_magnitude"), rel=1e-12)
+        assert kept == whole
+        return kept["total_earthquakes"]
+
+    before = same()
+    warehouse.stage.replace_window(raw, dt.date(2024, 3, 20), 15)
+    after = same()
+    warehouse.stage.replace_window(raw.limit(0), dt.date(2024, 3, 20), 15)
+    emptied = same()
+    warehouse.stage.append_window(raw, dt.date(2024, 3, 20), 15)
+    assert before != after and emptied < after == same()

@@ -34,6 +34,29 @@ def stage_stats(stage: DataFrame) -> DataFrame:
     )
 
 
+def region_partials(stage: DataFrame, *keys: str) -> DataFrame:
+    """Partial statistics per region (NULL is one too) and further keys, which can be merged.
+
+    A distinct count can't be merged, and streams can't keep one.  So there is one row
+    per region, and regions are counted over those rows.
+    """
+    m = clean(F.col("magnitude"))
+    return (stage.groupBy(*keys, "region")
+            .agg(F.count(F.lit(1)).alias("rows"), F.sum(m).alias("mag_sum"), F.count(m).alias("mag_n"),
+                 F.max(m).alias("mag_max"), F.min("dt").alias("dt_min"), F.max("dt").alias("dt_max")))
+
+
+def stats_from_partials(partials: DataFrame) -> DataFrame:
+    """The row of :func:`stage_stats` from :func:`region_partials`."""
+    return partials.agg(
+        F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("total_earthquakes"),
+        (F.sum("mag_sum") / F.sum("mag_n")).alias("avg_magnitude"),
+        F.max("mag_max").alias("max_magnitude"),
+        F.min("dt_min").alias("earliest_date"),
+        F.max("dt_max").alias("latest_date"),
+        F.count_distinct("region").alias("region_count"))
+
+
 STAGE_STATS_SQL = """
 SELECT count(*) AS total_earthquakes,
        avg(CASE WHEN CAST(magnitude AS VARCHAR) IN ('nan', '-nan') THEN NULL ELSE magnitude END) AS avg_magnitude,

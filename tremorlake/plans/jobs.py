@@ -583,9 +583,9 @@ def raw_daily_counts_streaming(spark: SparkSession, folder: str) -> DataFrame:
 def stage_stats_streaming(spark: SparkSession, folder: str) -> DataFrame:
     """Stage statistics kept by a stream over the stage table."""
     run = run_folder(spark, "stage-stats-stream")
-    partials = live_stats.region_partials_stream(stream_table(spark, folder, "quake_stage"))
+    partials = analytics.region_partials(stream_table(spark, folder, "quake_stage"))
     return live_stats.run_complete_to_table(spark, partials, f"{run}/result", f"{run}/checkpoint",
-                                            finish=live_stats.stats_from_partials)
+                                            finish=analytics.stats_from_partials)
 
 
 def feed_docs_stream(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,7 +4,10 @@
   of replacement, so reloading one overwrites exactly one partition;
 * ``stage_earthquakes``, partitioned by ``event_date`` (the date of ``dt``):
   a time window is the unit of replacement, so a rebuild rewrites only the
-  dates it touches, and window predicates prune partitions.
+  dates it touches, and window predicates prune partitions;
+* ``stage_earthquakes_stats``, partial statistics of the stage rows per event
+  date and region.  A rebuild renews those of its own dates only, so a summary
+  of the whole table never reads its rows again.
 
 Replacements are computed into a staging table first and only then written
 over the target partitions, so a failing computation (a bad line, an
@@ -24,6 +27,7 @@ from pyspark.sql import functions as F
 
 from tremorlake.functions.time import lookback_window
 from tremorlake.operators import maintenance
+from tremorlake.operators.analytics import region_partials, stats_from_partials
 from tremorlake.operators.transform import epoch_window_filter, stage_transform
 from tremorlake.schemas import ANALYSIS_COLUMNS, RAW, STAGE, STAGE_COLUMNS, STAGE_V2_ADDED, TRANSFORMED_COLUMNS
 
@@ -39,6 +43,10 @@ def _quote(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _dates(lo: _dt.datetime, hi: _dt.datetime) -> list[_dt.date]:
+    return [lo.date() + _dt.timedelta(days=i) for i in range((hi.date() - lo.date()).days + 1)]
+
+
 @dataclass
 class WindowRun:
     """Counts of one window rebuild."""
@@ -196,12 +204,51 @@ class RawTable(_Table):
         return deleted
 
 
+class StatsTable(_Table):
+    """Partial statistics of a stage table per event date and region; it exists once a summary was asked for."""
+
+    partition_column = "event_date"
+    sort_column = "region"
+
+    def build(self, stage: DataFrame) -> None:
+        region_partials(stage.withColumn("event_date", F.to_date("dt")), "event_date").hint("rebalance", "event_date") \
+            .write.format("parquet").partitionBy("event_date").saveAsTable(self.name)
+
+    def renew(self, stored: DataFrame, dates: list[_dt.date]) -> None:
+        """Replace the statistics of some dates by those of the stored rows."""
+        if not self.exists():
+            return
+        partials = region_partials(stored.where(F.col("event_date").between(F.lit(dates[0]), F.lit(dates[-1]))), "event_date")
+        observed = Observation("stats_dates")
+        self._insert(partials.observe(observed, F.collect_set("event_date").alias("dates")), overwrite=True)
+        for day in dates:
+            if day not in observed.get["dates"]:
+                self._clear_partition("event_date", f"DATE {_quote(day.isoformat())}")
+
+    def drop(self) -> None:
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+
+
 class StageTable(_Table):
     """Stage rows, partitioned by ``event_date`` = date of ``dt``."""
 
     partition_column = "event_date"
     sort_column = "dt"
 
+    def __init__(self, warehouse: Warehouse, name: str):
+        super().__init__(warehouse, name)
+        self.stats = StatsTable(warehouse, f"{name}_stats")
+
+    def summary(self) -> DataFrame:
+        """The summary row of the whole table, from partial statistics.
+
+        The first call reads all rows; later changes of a window renew the statistics
+        of its dates.  If a run is stopped in between, its rerun renews them too.
+        """
+        if not self.stats.exists():
+            self.stats.build(self.read())
+        return stats_from_partials(self.spark.table(self.stats.name))
+
     def ensure(self) -> list[str]:
         """Create the table, or add the current columns it lacks; returns those added."""
         if not self.exists():
@@ -226,6 +273,7 @@ class StageTable(_Table):
             self.spark.sql(f"CREATE TABLE {self.name} ({_ddl(layout)}, event_date DATE) "
                            "USING parquet PARTITIONED BY (event_date)")
         self._insert(self._with_partition(rows), overwrite=False)
+        self.stats.drop()
 
     def rewrite(self, rows: DataFrame) -> None:
         """Replace the whole table with ``rows`` in their own layout.
@@ -233,6 +281,7 @@ class StageTable(_Table):
         The new table is written under a temporary name first.  The old one then
         gives up its name and is dropped last, so its rows are never lost.
         """
+        self.stats.drop()
         fresh = f"{self.name}_rewrite_{uuid.uuid4().hex[:8]}"
         self._with_partition(rows).write.format("parquet").partitionBy("event_date").saveAsTable(fresh)
         former = f"{fresh}_former"
@@ -264,6 +313,7 @@ class StageTable(_Table):
             staged = self.spark.table(staging)
             n = staged.count()
             self._insert(staged, overwrite=False)
+            self.stats.renew(self.spark.table(self.name), _dates(*lookback_window(as_of, days)))
         finally:
             self.wh.drop_staged(staging)
         return n
@@ -279,7 +329,7 @@ class StageTable(_Table):
         self.ensure()
         lo, hi = lookback_window(as_of, days)
         hi_exact = hi + _dt.timedelta(milliseconds=999)
-        dates = [lo.date() + _dt.timedelta(days=i) for i in range((hi.date() - lo.date()).days + 1)]
+        dates = _dates(lo, hi)
         touched = maintenance.stage_columns(self.spark.table(self.name).where(
             F.col("event_date").between(F.lit(dates[0]), F.lit(dates[-1]))))
         window = maintenance.in_window(lo, hi_exact)
@@ -301,6 +351,7 @@ class StageTable(_Table):
             for day in dates:
                 if day not in present:
                     self._clear_partition("event_date", f"DATE {_quote(day.isoformat())}")
+            self.stats.renew(self.spark.table(self.name), dates)
         finally:
             self.wh.drop_staged(staging)
         return WindowRun(before.get["deleted"], after.get["added"])

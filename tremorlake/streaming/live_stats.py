@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorlake.functions.time import epoch_ms_to_date
-from tremorlake.functions.values import clean
 
 
 def raw_daily_counts_stream(raw_stream: DataFrame) -> DataFrame:
@@ -22,29 +21,6 @@ def raw_daily_counts_stream(raw_stream: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("count")))
 
 
-def region_partials_stream(stage_stream: DataFrame) -> DataFrame:
-    """Streaming per-region partial statistics (NULL region is its own group).
-
-    Distinct counts are not streamable, so the stream keeps one state row per
-    region and the region count is taken over those rows.
-    """
-    m = clean(F.col("magnitude"))
-    return (stage_stream.groupBy("region")
-            .agg(F.count(F.lit(1)).alias("rows"), F.sum(m).alias("mag_sum"), F.count(m).alias("mag_n"),
-                 F.max(m).alias("mag_max"), F.min("dt").alias("dt_min"), F.max("dt").alias("dt_max")))
-
-
-def stats_from_partials(partials: DataFrame) -> DataFrame:
-    """The stage summary row from per-region partials."""
-    return partials.agg(
-        F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("total_earthquakes"),
-        (F.sum("mag_sum") / F.sum("mag_n")).alias("avg_magnitude"),
-        F.max("mag_max").alias("max_magnitude"),
-        F.min("dt_min").alias("earliest_date"),
-        F.max("dt_max").alias("latest_date"),
-        F.count("region").alias("region_count"))
-
-
 def run_complete_to_table(spark: SparkSession, aggregate: DataFrame, table_path: str,
                           checkpoint: str, finish=None) -> DataFrame:
     """Run a streaming aggregate until the source is drained; keep its result.
