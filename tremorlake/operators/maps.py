@@ -104,16 +104,14 @@ def _shown(x):
 
 
 def marker_popup(stage: DataFrame) -> DataFrame:
-    """Popup HTML per marker: location, region, date, magnitude, depth in km.
+    """Popup HTML per marker: magnitude and depth in km, then place and region, then the time.
 
     Text values are HTML-escaped; missing values print as ``n/a``.
     """
     text = F.concat(
-        F.lit("<b>Location:</b> "), _shown(F.col("place")), F.lit("<br>"),
-        F.lit("<b>Region:</b> "), _shown(F.col("region")), F.lit("<br>"),
-        F.lit("<b>Date:</b> "), _shown(format_stamp(F.col("dt"))), F.lit("<br>"),
-        F.lit("<b>Magnitude:</b> "), _shown(format_fixed2(F.col("magnitude"))), F.lit("<br>"),
-        F.lit("<b>Depth:</b> "), _shown(format_fixed2(F.col("depth"))), F.lit(" km"))
+        F.lit("<strong>M "), _shown(format_fixed2(F.col("magnitude"))), F.lit("</strong>, "),
+        _shown(format_fixed2(F.col("depth"))), F.lit(" km deep<p>"), _shown(F.col("place")),
+        F.lit(" ("), _shown(F.col("region")), F.lit(")</p><time>"), _shown(format_stamp(F.col("dt"))), F.lit("</time>"))
     return stage.select("id", text.alias("popup"))
 
 
@@ -188,11 +186,10 @@ def _fixed2_sql(x: str) -> str:
 
 
 MARKER_POPUP_SQL = (
-    "SELECT id, '<b>Location:</b> ' || coalesce(" + _escape_sql("place") + ", 'n/a') || '<br>' || "
-    "'<b>Region:</b> ' || coalesce(" + _escape_sql("region") + ", 'n/a') || '<br>' || "
-    "'<b>Date:</b> ' || coalesce(strftime(dt, '%Y-%m-%d %H:%M:%S'), 'n/a') || '<br>' || "
-    "'<b>Magnitude:</b> ' || coalesce(" + _fixed2_sql("magnitude") + ", 'n/a') || '<br>' || "
-    "'<b>Depth:</b> ' || coalesce(" + _fixed2_sql("depth") + ", 'n/a') || ' km' AS popup FROM quake_stage")
+    "SELECT id, '<strong>M ' || coalesce(" + _fixed2_sql("magnitude") + ", 'n/a') || '</strong>, ' || "
+    "coalesce(" + _fixed2_sql("depth") + ", 'n/a') || ' km deep<p>' || coalesce(" + _escape_sql("place") + ", 'n/a') || "
+    "' (' || coalesce(" + _escape_sql("region") + ", 'n/a') || ')</p><time>' || "
+    "coalesce(strftime(dt, '%Y-%m-%d %H:%M:%S'), 'n/a') || '</time>' AS popup FROM quake_stage")
 
 MARKER_CLUSTER_TREE_SQL = """
 WITH l AS (SELECT floor(latitude / (90.0 / 65536)) AS ly, floor(longitude / (90.0 / 65536)) AS lx, latitude, longitude, id
