@@ -6,7 +6,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from tremorlake.operators import analytics
+from tremorlake.operators import analytics, maintenance
 from tremorlake.plans import etl, jobs
 from tremorlake.plans.warehouse import Warehouse
 from tremorlake.schemas import STAGE_COLUMNS
@@ -93,17 +93,66 @@ def test_empty_reload_removes_old_rows(spark, tiny):
         read_table(spark, tiny, "quake_raw").where(F.col("file_name").isNull()).count()
 
 
-def test_upgrade_then_downgrade(spark, tiny):
-    wh = Warehouse(spark, run_folder(spark, "test-warehouse"))
-    wh.stage.import_rows(read_table(spark, tiny, "stage_legacy"))
-    assert wh.stage.add_missing_columns() == ["depth", "raw_time"]
-    upgraded = wh.stage.read()
-    assert upgraded.columns == STAGE_COLUMNS
-    assert upgraded.where(F.col("depth").isNotNull() | F.col("raw_time").isNotNull()).count() == 0
-    assert wh.stage.add_missing_columns() == []
-    wh.stage.drop_added_columns()
-    assert "depth" not in spark.table(wh.stage.name).columns
-    assert spark.table(wh.stage.name).count() == read_table(spark, tiny, "stage_legacy").count()
+def _files(spark, table):
+    return sorted(spark.table(table).inputFiles())
+
+
+def test_upgrade_and_downgrade_write_no_file(spark, tiny):
+    stage = _warehouse(spark, tiny, stage=True).stage
+    rows, files = _rows(stage.read(), drop=("depth", "raw_time")), _files(spark, stage.name)
+    stage.drop_added_columns()
+    stage.drop_added_columns()
+    assert "depth" not in stage.rows().columns and "raw_time" not in stage.rows().columns
+    assert _rows(stage.rows(), drop=("event_date",)) == rows
+    assert _files(spark, stage.name) == files
+    # The files still hold the dropped values, which must not come back.
+    assert stage.ensure() == ["depth", "raw_time"] and stage.ensure() == []
+    assert _rows(stage.read(), drop=("depth", "raw_time")) == rows
+    assert stage.read().columns == STAGE_COLUMNS
+    assert stage.read().where(F.col("depth").isNotNull() | F.col("raw_time").isNotNull()).count() == 0
+
+
+def test_table_over_existing_files_changes_layout_only(spark, tiny):
+    stage = _warehouse(spark, tiny).stage
+    stage.register(f"{tiny}/stage_legacy.parquet")
+    assert stage.ensure() == ["depth", "raw_time"]
+    assert all(path.endswith("stage_legacy.parquet") for path in _files(spark, stage.name))
+    assert stage.read().where(F.col("depth").isNull()).count() == read_table(spark, tiny, "stage_legacy").count()
+    with pytest.raises(ValueError):
+        stage.import_rows(read_table(spark, tiny, "stage_legacy"))
+    stage.drop_added_columns()
+    with pytest.raises(ValueError):
+        stage.ensure()
+
+
+def test_stopped_replacement_never_shows_a_mix(spark, tiny, monkeypatch):
+    raw, as_of, ts = read_table(spark, tiny, "quake_raw"), dt.date(2024, 3, 28), dt.datetime(2024, 3, 28, 2, 30)
+    reference = _warehouse(spark, tiny, stage=True).stage
+    reference.replace_window(raw, as_of, 15, ts)
+    stage = _warehouse(spark, tiny, stage=True).stage
+    before, after = _rows(stage.read()), _rows(reference.read())
+    insert = type(stage)._insert
+
+    def stopped(*_):
+        raise RuntimeError("stopped")
+
+    def stopped_halfway(table, rows, overwrite):
+        insert(table, rows.where(F.col("event_date") < F.lit(dt.date(2024, 3, 20))).limit(1), overwrite)
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(type(stage), "replace_partitions", stopped)
+        with pytest.raises(RuntimeError):
+            stage.replace_window(raw, as_of, 15, ts)
+    assert _rows(stage.read()) == before
+    with monkeypatch.context() as patched:
+        patched.setattr(type(stage), "_insert", stopped_halfway)
+        with pytest.raises(RuntimeError):
+            stage.replace_window(raw, as_of, 15, ts)
+    assert _rows(stage.read()) == after
+    assert _rows(maintenance.stage_columns(spark.table(stage.name))) != after
+    stage.ensure()
+    assert _rows(maintenance.stage_columns(spark.table(stage.name))) == after == _rows(stage.read())
 
 
 def test_ensure_adds_columns_to_old_table_in_place(spark, tiny):

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tremorlake.functions.time import ntz_literal
 from tremorlake.operators.ranking import max_id, new_ids
-from tremorlake.schemas import RAW_COLUMNS, STAGE_COLUMNS, STAGE_V1_COLUMNS, STAGE
+from tremorlake.schemas import RAW_COLUMNS, STAGE_COLUMNS, STAGE
 
 
 def from_source(path: str) -> Column:
@@ -57,11 +57,6 @@ def conform_stage(stage: DataFrame) -> DataFrame:
                           for f in STAGE.fields])
 
 
-def downgrade_stage(stage: DataFrame) -> DataFrame:
-    """The stage table in the first layout, without depth and raw_time."""
-    return stage.select(*STAGE_V1_COLUMNS)
-
-
 def raw_rows(rows: DataFrame) -> DataFrame:
     return rows.select(*RAW_COLUMNS)
 

@@ -378,7 +378,7 @@ def csv_snapshot_write(spark: SparkSession, folder: str, snapshot: str = SAMPLE_
 # These jobs run a table operation in a new warehouse below the session's
 # checkpoint folder and return the table as it is afterwards.  Only partitions
 # that the operation replaces are copied there from the exported tables; the
-# jobs that change a table's layout copy it whole.
+# jobs that change a table's layout define a table over the exported files.
 
 # Snapshots the reload job replaces, in order; the second has no landed lines.
 RELOAD_SNAPSHOTS = ["/srv/quake/data/earthquake_data_2024_03_28.csv",
@@ -407,9 +407,10 @@ def _import_window(wh: Warehouse, stage: DataFrame, first: _dt.date, last: _dt.d
     wh.stage.import_part(stage, in_window(_dt.datetime.combine(lo, _dt.time.min), _dt.datetime.combine(hi, _dt.time.max)))
 
 
-def _stage_copy(spark: SparkSession, folder: str, name: str = "quake_stage") -> Warehouse:
+def _stage_over(spark: SparkSession, folder: str, name: str = "quake_stage") -> Warehouse:
+    """A warehouse whose stage table stands over the exported files."""
     wh = _warehouse(spark)
-    wh.stage.import_rows(read_table(spark, folder, name))
+    wh.stage.register(f"{folder.rstrip('/')}/{name}.parquet")
     return wh
 
 
@@ -517,23 +518,23 @@ def window_rebuild_delta(spark: SparkSession, folder: str, as_of: _dt.date = AS_
 
 def ensure_table(spark: SparkSession, folder: str) -> DataFrame:
     """The stage table after creating missing tables and columns."""
-    wh = _stage_copy(spark, folder)
+    wh = _stage_over(spark, folder)
     wh.ensure()
     return wh.stage.read()
 
 
 def add_missing_columns(spark: SparkSession, folder: str) -> DataFrame:
-    """The old-layout stage table rewritten with depth and raw_time."""
-    wh = _stage_copy(spark, folder, "stage_legacy")
-    wh.stage.add_missing_columns()
+    """The old-layout stage table with depth and raw_time added, NULL in its rows."""
+    wh = _stage_over(spark, folder, "stage_legacy")
+    wh.stage.ensure()
     return wh.stage.read()
 
 
 def drop_columns(spark: SparkSession, folder: str) -> DataFrame:
-    """The stage table rewritten in the old layout."""
-    wh = _stage_copy(spark, folder)
+    """The stage table in the old layout, without depth and raw_time."""
+    wh = _stage_over(spark, folder)
     wh.stage.drop_added_columns()
-    return spark.table(wh.stage.name).select(*STAGE_V1_COLUMNS)
+    return wh.stage.rows().select(*STAGE_V1_COLUMNS)
 
 
 def _daily(spark: SparkSession, folder: str, as_of: _dt.date, days: int, run_ts: _dt.datetime):

@@ -9,21 +9,26 @@
   date and region.  A rebuild renews those of its own dates only, so a summary
   of the whole table never reads its rows again.
 
-Replacements are computed into a staging table first and only then written
-over the target partitions, so a failing computation (a bad line, an
-over-long place) leaves the target unchanged.  A run interrupted while
-overwriting partitions is repaired by rerunning it: every replacement is
-idempotent apart from ids.
+Replacements are computed into a staging table first, so a failing computation
+(a bad line, an over-long place) leaves the target unchanged.  Readers use the
+view ``<table>_current``.  One change of this view shows them all replaced
+partitions at once, still from the staging table; only then are the table's
+own partitions overwritten.  If a run is stopped meanwhile, the view stays whole
+and the next change of the table completes the overwriting first.
+
+A change of the stage table's layout changes its definition, not its files.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import json
 import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from tremorlake.functions.time import lookback_window
 from tremorlake.operators import maintenance
@@ -79,6 +84,7 @@ class Warehouse:
         return name
 
     def drop_staged(self, name: str) -> None:
+        """Drop a staging table, if it is still there."""
         self.spark.sql(f"DROP TABLE IF EXISTS {name}")
 
     def ensure(self) -> None:
@@ -120,7 +126,78 @@ class _Table:
     partition_column = ""
     sort_column = ""
 
+    @property
+    def current(self) -> str:
+        """The view that readers use."""
+        return f"{self.name}_current"
+
+    def rows(self) -> DataFrame:
+        """The stored rows with the partition column, whole at any time."""
+        return self.spark.table(self.current)
+
+    def properties(self) -> dict[str, str]:
+        return {row["key"]: row["value"] for row in self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect()}
+
+    def _create(self, name: str, fields, location: str, partitioned: bool = True, dropped: tuple[str, ...] = ()) -> None:
+        """Define a table over a folder of files, which outlive the definition."""
+        kind = {f.name: f for f in self.layout.fields}[self.partition_column] if partitioned else None
+        columns = [f for f in fields if kind is None or f.name != kind.name] + ([kind] if kind else [])
+        self.spark.sql(f"CREATE TABLE {name} ({_ddl(columns)}) USING parquet"
+                       + (f" PARTITIONED BY ({kind.name})" if kind else "")
+                       + f" LOCATION {_quote(location)}"
+                       + (f" TBLPROPERTIES ('dropped_columns' = {_quote(json.dumps(dropped))})" if dropped else ""))
+
+    def _new_location(self) -> str:
+        return f"{self.wh.location}/{self.name.split('.')[-1]}-{uuid.uuid4().hex[:12]}"
+
+    def show_current(self, replacing: dict | None = None) -> None:
+        """Let readers see the table's partitions, or a staging table's in place of those being replaced.
+
+        Without names of partitions, the staging table stands for the whole table.
+        """
+        names = ", ".join(f"`{c}`" for c in self.columns())
+        query = f"SELECT {names} FROM {self.name}"
+        if replacing and not replacing["filled"] + replacing["emptied"]:
+            query = f"SELECT {names} FROM {replacing['staged']}"
+        elif replacing:
+            data_type = _sql_type(self.spark.table(self.name).schema[self.partition_column].dataType)
+            values = ", ".join(f"CAST({_quote(v)} AS {data_type})" for v in replacing["filled"] + replacing["emptied"])
+            query += (f" WHERE NOT coalesce({self.partition_column} IN ({values}), false)"
+                      f" UNION ALL SELECT {names} FROM {replacing['staged']}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.current} AS {query}")
+
+    def replace_partitions(self, staged: str, filled: list[str], emptied: list[str]) -> None:
+        """Replace whole partitions by the rows of a staging table, which is dropped in the end.
+
+        ``filled`` names the partitions that have rows there, ``emptied`` those without.
+        If there are no names, the staging table holds all rows of the whole table.
+        """
+        replacing = {"staged": staged, "filled": filled, "emptied": emptied}
+        self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ('replacing' = {_quote(json.dumps(replacing))})")
+        self.show_current(replacing)
+        self._overwrite(replacing)
+
+    def _overwrite(self, replacing: dict) -> None:
+        if replacing["filled"] or not replacing["emptied"]:
+            self._insert(self.spark.table(replacing["staged"]), overwrite=True)
+        data_type = _sql_type(self.spark.table(self.name).schema[self.partition_column].dataType)
+        for value in replacing["emptied"]:
+            self._clear_partition(self.partition_column, f"{data_type} {_quote(value)}" if data_type == "DATE" else _quote(value))
+        self.show_current()
+        self.spark.sql(f"ALTER TABLE {self.name} UNSET TBLPROPERTIES ('replacing')")
+        self.wh.drop_staged(replacing["staged"])
+
+    def complete(self) -> bool:
+        """Finish a replacement in which an earlier run was stopped; returns whether there was one."""
+        replacing = json.loads(self.properties().get("replacing", "null"))
+        if replacing is None:
+            return False
+        self._overwrite(replacing)
+        return True
+
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:
+        if self.partition_column not in self.columns():
+            raise ValueError(f"{self.name} stands over files of others, so its rows can't be changed")
         # Group rows by target partition so each partition gets few files (the
         # rebalance hint lets adaptive execution split a skewed partition), and
         # sort them by event time so Parquet row-group statistics let time
@@ -143,14 +220,18 @@ class RawTable(_Table):
 
     partition_column = "file_name"
     sort_column = "time"
+    layout = RAW
 
     def ensure(self) -> None:
-        data = [f for f in RAW.fields if f.name != "file_name"]
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} ({_ddl(data)}, file_name STRING) "
-                       "USING parquet PARTITIONED BY (file_name)")
+        """Create the table if it is absent, or complete a stopped replacement."""
+        if self.exists():
+            self.complete()
+        else:
+            self._create(self.name, RAW.fields, self._new_location())
+            self.show_current()
 
     def stored(self) -> DataFrame:
-        return maintenance.raw_rows(self.spark.table(self.name))
+        return maintenance.raw_rows(self.rows())
 
     def import_rows(self, rows: DataFrame) -> None:
         """Append rows that already carry ids (e.g. an exported table)."""
@@ -177,27 +258,21 @@ class RawTable(_Table):
         empty.  New ids are above every stored id.
         """
         self.ensure()
+        if not paths:
+            return SourceRun(0, 0)
         deleted = self.stored().where(F.col("file_name").isin(paths)).count()
         numbered = maintenance.assign_ids(rows.where(F.col("file_name").isin(paths)), self.read())
         observed = Observation("raw_reload")
         content = maintenance.raw_rows(numbered).observe(
             observed, F.count(F.lit(1)).alias("loaded"), F.collect_set("file_name").alias("paths"))
         staging = self.wh.staged(content, "raw_reload")
-        try:
-            staged = self.spark.table(staging)
-            present = set(observed.get["paths"])
-            loaded = observed.get["loaded"]
-            if present:
-                self._insert(staged, overwrite=True)
-            for path in paths:
-                if path not in present:
-                    self._clear_partition("file_name", _quote(path))
-        finally:
-            self.wh.drop_staged(staging)
+        present, loaded = observed.get["paths"], observed.get["loaded"]
+        self.replace_partitions(staging, sorted(present), [path for path in paths if path not in present])
         return SourceRun(deleted, loaded)
 
     def delete_source(self, path: str) -> int:
         """Remove the rows loaded from ``path``."""
+        self.ensure()
         deleted = self.stored().where(maintenance.from_source(path)).count()
         if deleted:
             self._clear_partition("file_name", _quote(path))
@@ -234,6 +309,7 @@ class StageTable(_Table):
 
     partition_column = "event_date"
     sort_column = "dt"
+    layout = StructType([*STAGE.fields, StructField("event_date", DateType())])
 
     def __init__(self, warehouse: Warehouse, name: str):
         super().__init__(warehouse, name)
@@ -249,19 +325,43 @@ class StageTable(_Table):
             self.stats.build(self.read())
         return stats_from_partials(self.spark.table(self.stats.name))
 
+    def register(self, files: str) -> None:
+        """Make existing Parquet files the table, in whatever layout they have; no row is copied.
+
+        The layout can be changed, the rows can't.  ``files`` is an absolute path.
+        """
+        self._create(self.name, self.spark.read.parquet(files).schema.fields, files, partitioned=False)
+        self.show_current()
+
     def ensure(self) -> list[str]:
-        """Create the table, or add the current columns it lacks; returns those added."""
+        """Create the table, or add the current columns it lacks; returns those added.
+
+        Added columns read NULL in old rows, and no file is written for them.  Only
+        where a column was dropped before and its values are still in the files
+        are the rows written anew without them first.
+        """
         if not self.exists():
-            self.spark.sql(f"CREATE TABLE {self.name} ({_ddl(STAGE.fields)}, event_date DATE) "
-                           "USING parquet PARTITIONED BY (event_date)")
+            self._create(self.name, self.layout.fields, self._new_location())
+            self.show_current()
             return []
+        if self.complete():
+            self.stats.drop()
         missing = [f for f in STAGE.fields if f.name not in self.columns()]
         if missing:
+            self._forget_dropped()
             self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({_ddl(missing)})")
+            self.show_current()
         return [f.name for f in missing]
 
+    def _forget_dropped(self) -> None:
+        """Write files that still hold dropped columns anew, without them."""
+        if "dropped_columns" not in self.properties():
+            return
+        self.replace_partitions(self.wh.staged(self.rows(), "stage_narrow"), [], [])
+        self.spark.sql(f"ALTER TABLE {self.name} UNSET TBLPROPERTIES ('dropped_columns')")
+
     def stored(self) -> DataFrame:
-        return maintenance.stage_columns(self.spark.table(self.name))
+        return maintenance.stage_columns(self.rows())
 
     def _with_partition(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("event_date", F.to_date("dt"))
@@ -269,33 +369,11 @@ class StageTable(_Table):
     def import_rows(self, rows: DataFrame) -> None:
         """Append stage rows of any layout (ids kept), creating the table if needed."""
         if not self.exists():
-            layout = [f for f in STAGE.fields if f.name in rows.columns]
-            self.spark.sql(f"CREATE TABLE {self.name} ({_ddl(layout)}, event_date DATE) "
-                           "USING parquet PARTITIONED BY (event_date)")
+            self._create(self.name, [f for f in STAGE.fields if f.name in rows.columns], self._new_location())
+            self.show_current()
         self._insert(self._with_partition(rows), overwrite=False)
         self.stats.drop()
 
-    def rewrite(self, rows: DataFrame) -> None:
-        """Replace the whole table with ``rows`` in their own layout.
-
-        The new table is written under a temporary name first.  The old one then
-        gives up its name and is dropped last, so its rows are never lost.
-        """
-        self.stats.drop()
-        fresh = f"{self.name}_rewrite_{uuid.uuid4().hex[:8]}"
-        self._with_partition(rows).write.format("parquet").partitionBy("event_date").saveAsTable(fresh)
-        former = f"{fresh}_former"
-        if self.exists():
-            self._rename(self.name, former)
-        self._rename(fresh, self.name)
-        self.spark.sql(f"DROP TABLE IF EXISTS {former}")
-
-    def _rename(self, old: str, new: str) -> None:
-        # A catalog may keep the partitions' old locations, and dropping the table
-        # would then delete whatever stands there by now; the repair corrects them.
-        self.spark.sql(f"ALTER TABLE {old} RENAME TO {new}")
-        self.spark.sql(f"MSCK REPAIR TABLE {new} SYNC PARTITIONS")
-
     def fresh_rows(self, raw: DataFrame, as_of: _dt.date, days: int,
                    run_ts: _dt.datetime | None) -> DataFrame:
         """The window's raw rows transformed, with new ids and ``created_at``."""
@@ -313,7 +391,7 @@ class StageTable(_Table):
             staged = self.spark.table(staging)
             n = staged.count()
             self._insert(staged, overwrite=False)
-            self.stats.renew(self.spark.table(self.name), _dates(*lookback_window(as_of, days)))
+            self.stats.renew(self.rows(), _dates(*lookback_window(as_of, days)))
         finally:
             self.wh.drop_staged(staging)
         return n
@@ -330,7 +408,7 @@ class StageTable(_Table):
         lo, hi = lookback_window(as_of, days)
         hi_exact = hi + _dt.timedelta(milliseconds=999)
         dates = _dates(lo, hi)
-        touched = maintenance.stage_columns(self.spark.table(self.name).where(
+        touched = maintenance.stage_columns(self.rows().where(
             F.col("event_date").between(F.lit(dates[0]), F.lit(dates[-1]))))
         window = maintenance.in_window(lo, hi_exact)
         # Counts are observed while the staging table is written, not by
@@ -343,17 +421,10 @@ class StageTable(_Table):
                    .observe(after, F.count_if(window).alias("added"),
                             F.collect_set("event_date").alias("dates")))
         staging = self.wh.staged(content, "stage_window")
-        try:
-            staged = self.spark.table(staging)
-            present = set(after.get["dates"])
-            if present:
-                self._insert(staged, overwrite=True)
-            for day in dates:
-                if day not in present:
-                    self._clear_partition("event_date", f"DATE {_quote(day.isoformat())}")
-            self.stats.renew(self.spark.table(self.name), dates)
-        finally:
-            self.wh.drop_staged(staging)
+        present = after.get["dates"]
+        self.replace_partitions(staging, [day.isoformat() for day in sorted(present)],
+                                [day.isoformat() for day in dates if day not in present])
+        self.stats.renew(self.rows(), dates)
         return WindowRun(before.get["deleted"], after.get["added"])
 
     def recent(self, n: int = 500) -> DataFrame:
@@ -363,7 +434,7 @@ class StageTable(_Table):
         NULL-date partition and the newest dates that can hold the answer are
         then scanned, instead of ordering the whole table.
         """
-        table = self.spark.table(self.name)
+        table = self.rows()
         counts = table.groupBy("event_date").count().orderBy(F.desc_nulls_first("event_date")).collect()
         keep, seen = [], 0
         for row in counts:
@@ -378,15 +449,21 @@ class StageTable(_Table):
         return (table.where(wanted).orderBy(F.desc_nulls_first("dt"), F.desc("id")).limit(n)
                 .select("id", *ANALYSIS_COLUMNS))
 
-    def add_missing_columns(self) -> list[str]:
-        """Rewrite the table in the current layout; old rows read NULL."""
-        present = self.columns()
-        added = [c for c in STAGE_V2_ADDED if c not in present]
-        if added or [c for c in present if c != "event_date"] != STAGE_COLUMNS:
-            self.rewrite(maintenance.conform_stage(self.spark.table(self.name)))
-        return added
-
     def drop_added_columns(self) -> None:
-        """Rewrite the table in the first layout, without depth and raw_time."""
-        if any(c in self.columns() for c in STAGE_V2_ADDED):
-            self.rewrite(maintenance.downgrade_stage(self.spark.table(self.name)))
+        """Return to the first layout, without depth and raw_time: a narrower table over the same files."""
+        if not self.exists():
+            return
+        self.complete()
+        dropped = tuple(c for c in STAGE_V2_ADDED if c in self.columns())
+        if not dropped:
+            return
+        details = {row["col_name"]: row["data_type"] for row in self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").collect()}
+        partitioned = self.partition_column in self.columns()
+        narrow = f"{self.name}_narrow_{uuid.uuid4().hex[:8]}"
+        kept = [f for f in self.spark.table(self.name).schema.fields if f.name not in dropped]
+        self._create(narrow, kept, details["Location"], partitioned, dropped)
+        if partitioned:
+            self.spark.sql(f"MSCK REPAIR TABLE {narrow}")
+        self.spark.sql(f"DROP TABLE {self.name}")  # the definition only
+        self.spark.sql(f"ALTER TABLE {narrow} RENAME TO {self.name}")
+        self.show_current()
