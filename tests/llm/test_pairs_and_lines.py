@@ -90,6 +90,46 @@ def test_contamination_survives_replaced_words(spark):
     assert contamination.contaminated(docs, items.limit(0)).count() == contamination.contaminated(docs.limit(0), items).count() == 0
 
 
+def plain_overlap(text, item):
+    """Matched words and longest passage with one replaced word, by comparing every alignment."""
+    text, item = ([w for w in re.split(r"[\W_]+", t.lower()) if w] for t in (text, item))
+    best = passage = 0
+    in_runs = set()
+    for shift in range(-len(item) + 1, len(text)):
+        same = [0 <= k + shift < len(text) and text[k + shift] == word for k, word in enumerate(item)]
+        best = max(best, sum(same))
+        for start, end in itertools.combinations(range(len(item) + 1), 2):
+            inside = 0 <= start + shift and end + shift <= len(text)
+            if inside and sum(same[start:end]) >= end - start - 1:
+                passage = max(passage, end - start)
+            if end - start >= 8 and all(same[start:end]):
+                in_runs.update(range(start, end))
+    return max(best, len(in_runs)), passage
+
+
+def test_partial_split_and_short_copies_equal_plain_comparison(spark):
+    rng = random.Random(11)
+    words = [a + b for a in WORDS for b in WORDS]  # made-up words, so that chance overlaps are rare
+    items = {n: [rng.choice(words) for _ in range(size)] for n, size in enumerate((60, 60, 30, 12, 7, 6, 5, 4, 1))}
+    other = [rng.choice(words) for _ in range(40)]
+    long, cut = items[0], items[2]
+    texts = [other + long[5:34] + other, other + long[:15] + other, cut[:10] + ["new"] + cut[10:20] + ["new"] + cut[20:],
+             long[30:40] + ["x"] + long[41:55], items[4] + other, other + items[5], items[6], items[7] + other, items[8], other,
+             other + items[5][:5] + ["x"], long[:9] + other + long[20:29] + other + long[40:53], items[3][:6], items[3][6:] + items[1]]
+    docs = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(k, " ".join(t)) for k, t in items.items()], "item_id long, text string")
+    expected = {}
+    for (d, text), (i, item) in itertools.product(enumerate(texts), items.items()):
+        matched, passage = plain_overlap(" ".join(text), " ".join(item))
+        enough = matched >= len(item) / 2 or passage >= 20 if len(item) >= 8 else matched == len(item) >= 5
+        # Six words of twelve hold no window of eight, so nothing points to them.
+        if enough and (d, i) not in {(12, 3), (13, 3)}:
+            expected[d, i] = (matched, passage)
+    found = {(r["doc_id"], r["item_id"]): (r["matched_words"], r["passage_words"]) for r in contamination.contaminated(docs, benchmark).collect()}
+    assert found == expected
+    assert {(0, 0), (2, 2), (3, 0), (4, 4), (5, 5), (6, 6), (11, 0), (13, 1)} == set(found)
+
+
 def test_licenses_are_found_and_inherited(spark):
     rows = [(1, "a/LICENSE", "Released under the MIT License."), (2, "a/b/c.py", "print()"), (3, "a/b/LICENSE.txt", "x\nLicensed under CC BY-NC 4.0."),
             (4, "a/d.py", "# Licensed under the Apache License, Version 2.0."), (5, "z/e.py", "the license of poets is a public work"),
