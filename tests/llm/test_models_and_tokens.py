@@ -51,7 +51,57 @@ def test_token_counts_of_odd_rows(spark, ranks_path):
     assert sorted(map(tuple, token_counts.count_tokens(docs, ranks_path).collect())) == [(1, 0, 0), (1, 0, 0), (2, 0, 0), (3, 2, 2)]
 
 
-def test_model_probabilities_add_up_and_beat_single_tokens(spark):
+def plain_kneser_ney(texts):
+    """The chance of a word after another by the textbook's formulas, and the words with an unseen one."""
+    pairs = Counter(pair for t in texts for pair in zip(["<", *t.split()], [*t.split(), ">"]))
+    lefts = Counter(word for _, word in pairs)
+
+    def discounts(counts):
+        n = [max(sum(c == k for c in counts.values()), 1e-9) for k in range(1, 5)]
+        y = n[0] / (n[0] + 2 * n[1])
+        return [0.0] + [min(max(k - (k + 1) * y * n[k] / n[k - 1], 0.1 * k), 0.9 * k) for k in (1, 2, 3)]
+
+    upper, lower = discounts(pairs), discounts(lefts)
+    spread = sum(lower[min(c, 3)] for c in lefts.values()) / len(pairs) / (len(lefts) + 1)
+
+    def chance(before, word):
+        alone = spread + (lefts[word] - lower[min(lefts[word], 3)]) / len(pairs)
+        after = {w: c for (v, w), c in pairs.items() if v == before}
+        if not after:
+            return alone
+        count, total = after.get(word, 0), sum(after.values())
+        return (count - upper[min(count, 3)] + sum(upper[min(c, 3)] for c in after.values()) * alone) / total
+
+    return chance, [*lefts, "unseen"]
+
+
+def test_scores_equal_textbook_model_whose_chances_add_up(spark):
+    rng = random.Random(8)
+    texts = [" ".join(rng.choices("abcdefghijklmnop", [1 / k for k in range(1, 17)], k=rng.randrange(12))) for _ in range(60)]
+    chance, words = plain_kneser_ney(texts)
+    for before in ["<", *words]:
+        assert sum(chance(before, word) for word in words) == pytest.approx(1)
+    asked = [*texts[:20], "", "p unseen a", "unseen", *(f"{v} {w}" for v in words[:6] for w in words if w != ">" and v != ">")]
+    model = language_model.train(spark.createDataFrame([(t,) for t in texts], "text string"))
+    rows = spark.createDataFrame(list(enumerate(asked)), "doc_id long, text string")
+    found = {r["doc_id"]: r["score"] for r in language_model.score(rows, model).collect()}
+    for k, text in enumerate(asked):
+        steps = zip(["<", *text.split()], [*text.split(), ">"])
+        assert found[k] == pytest.approx(sum(math.log10(chance(*step)) for step in steps), abs=1e-9)
+
+
+def test_scoring_fails_if_a_model_file_is_lost(spark):
+    rows = spark.createDataFrame([(1, "a b c")], "doc_id long, text string")
+    model = language_model.train(rows)
+    folder = model.folder.removeprefix("file:")
+    for name in os.listdir(folder):
+        if name.startswith("pair-"):
+            os.remove(os.path.join(folder, name))
+    with pytest.raises(Exception, match="FileNotFoundError"):
+        language_model.score(rows, model).collect()
+
+
+def test_model_beats_single_tokens(spark):
     rng = random.Random(2)
     follow = {w: rng.sample("abcdefgh", 2) for w in "abcdefgh"}
 
@@ -70,10 +120,6 @@ def test_model_probabilities_add_up_and_beat_single_tokens(spark):
     assert found[1]["score"] > found[1]["base_score"] and found[2]["n_tokens"] == 1 and found[3]["n_known"] == 2
     base = sum(math.log10((n + 1) / (model.tokens + 10)) for n in (counts["a"], 0, 201))
     assert found[3]["base_score"] == pytest.approx(base)
-    # After one word, each next token's chance is the text's less the word's own.
-    nexts = spark.createDataFrame([(k, f"a {w} zz") for k, w in enumerate([*"abcdefgh", "unseen"])] , "doc_id long, text string")
-    ends = spark.createDataFrame([(k, f"{w} zz") for k, w in enumerate([*"abcdefgh", "unseen"])], "doc_id long, text string")
-    assert all(r["score"] < 0 for r in language_model.score(nexts.union(ends), model).collect())
     empty = language_model.train(rows.limit(0))
     assert [r["score"] for r in language_model.score(rows.where("doc_id = 2"), empty).collect()] == [0.0]
 

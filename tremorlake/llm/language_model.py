@@ -29,9 +29,9 @@ BEGIN, END = np.uint64(1), np.uint64(2)
 #: A task counts its pairs anew after about this many tokens, which bounds its memory.
 COUNTED_TOKENS = 3_000_000
 
-PAIR = np.dtype([("hash", "<u8"), ("count", "<u4")])
-FIRST = np.dtype([("hash", "<u8"), ("count", "<u4"), ("once", "<u4"), ("twice", "<u4"), ("more", "<u4")])
-WORD = np.dtype([("hash", "<u8"), ("lefts", "<u4")])
+PAIR = np.dtype([("hash", "<u8"), ("count", "<u8")])
+FIRST = np.dtype([("hash", "<u8"), ("count", "<u8"), ("once", "<u8"), ("twice", "<u8"), ("more", "<u8")])
+WORD = np.dtype([("hash", "<u8"), ("lefts", "<u8")])
 
 
 @dataclass(frozen=True)
@@ -190,9 +190,13 @@ def train(docs: DataFrame, text_col: str = "text") -> BigramModel:
             totals = np.sum([r[2] for r in rows], axis=0).tolist() + having + [len(found)]
             yield pa.RecordBatch.from_arrays([pa.array([totals], pa.list_(pa.int64()))], ["totals"])
 
-    counted = texts.mapInArrow(count, "range int, a binary, b binary, c binary, d binary")
+    # An empty row for each range makes every range write its arrays, so a missing file means lost data.
+    every, none = docs.sparkSession.range(0, ranges, 1, 1), F.lit(bytearray())
+    counted = (texts.mapInArrow(count, "range int, a binary, b binary, c binary, d binary")
+               .union(every.select(F.col("id").cast("int"), none, none, none, none)))
     merged = (counted.repartition(ranges, "range").sortWithinPartitions("range")
-              .mapInArrow(by_first, "range int, a binary, b binary, totals array<long>"))
+              .mapInArrow(by_first, "range int, a binary, b binary, totals array<long>")
+              .union(every.select(F.col("id").cast("int"), none, none, F.array_repeat(F.lit(0).cast("long"), 8))))
     totals = (merged.repartition(ranges, "range").sortWithinPartitions("range").mapInArrow(by_word, "totals array<long>")
               .select(*(F.col("totals")[k].alias(f"t{k}") for k in range(13))).agg(*(F.sum(f"t{k}") for k in range(13))).first())
     t = [int(x or 0) for x in totals]
@@ -201,7 +205,7 @@ def train(docs: DataFrame, text_col: str = "text") -> BigramModel:
     return BigramModel(folder, ranges, t[5] + t[7], distinct, pairs, _discounts(t[:4]), word_discounts, lost / pairs if pairs else 1.0)
 
 
-_open: dict[tuple[str, str], np.ndarray | None] = {}
+_open: dict[tuple[str, str], np.ndarray] = {}
 
 
 def _look_up(model: BigramModel, kind: str, dtype: np.dtype, ranges: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -212,10 +216,9 @@ def _look_up(model: BigramModel, kind: str, dtype: np.dtype, ranges: np.ndarray,
         own = order[start:start + length]
         name = f"{kind}-{ranges[own[0]]}"
         if (model.folder, name) not in _open:
-            try:
-                _open[model.folder, name] = map_array(model.folder, name, dtype)
-            except FileNotFoundError:  # no token of this range was seen
-                _open[model.folder, name] = np.zeros(0, dtype)
+            for held in [held for held in _open if held[0] != model.folder]:  # an earlier model's arrays
+                del _open[held]
+            _open[model.folder, name] = map_array(model.folder, name, dtype)
         table, wanted = _open[model.folder, name], hashes[own]
         if len(table):
             at = np.minimum(np.searchsorted(table["hash"], wanted), len(table) - 1)
@@ -230,7 +233,8 @@ def score(docs: DataFrame, model: BigramModel, id_col: str = "doc_id", text_col:
 
     score is the log10 probability of the whole text and its end; base_score is
     that of single tokens with one added to each count. n_known counts the tokens
-    seen in training. A null or empty text is its end token alone. Repeated rows
+    seen in training. A null or empty text is its end token alone. If a file of the
+    model is missing, the job fails. Repeated rows
     and rows without id stay; other columns are ignored.
     """
 
