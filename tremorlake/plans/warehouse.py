@@ -191,6 +191,8 @@ class _Table:
         """Finish a replacement in which an earlier run was stopped; returns whether there was one."""
         replacing = json.loads(self.properties().get("replacing", "null"))
         if replacing is None:
+            if not self.spark.catalog.tableExists(self.current):
+                self.show_current()
             return False
         self._overwrite(replacing)
         return True
@@ -458,12 +460,15 @@ class StageTable(_Table):
         if not dropped:
             return
         details = {row["col_name"]: row["data_type"] for row in self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").collect()}
+        if details["Type"] != "EXTERNAL":
+            raise ValueError(f"{self.name} owns its files, so they would go with its definition; import its rows into a new table")
         partitioned = self.partition_column in self.columns()
         narrow = f"{self.name}_narrow_{uuid.uuid4().hex[:8]}"
         kept = [f for f in self.spark.table(self.name).schema.fields if f.name not in dropped]
         self._create(narrow, kept, details["Location"], partitioned, dropped)
         if partitioned:
             self.spark.sql(f"MSCK REPAIR TABLE {narrow}")
-        self.spark.sql(f"DROP TABLE {self.name}")  # the definition only
+        self.spark.sql(f"ALTER TABLE {self.name} RENAME TO {narrow}_former")
         self.spark.sql(f"ALTER TABLE {narrow} RENAME TO {self.name}")
+        self.spark.sql(f"DROP TABLE {narrow}_former")  # the definition only
         self.show_current()
