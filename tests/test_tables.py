@@ -125,6 +125,16 @@ def test_table_over_existing_files_changes_layout_only(spark, tiny):
         stage.ensure()
 
 
+def test_table_that_owns_its_files_keeps_them(spark, tiny):
+    stage = _warehouse(spark, tiny).stage
+    rows = read_table(spark, tiny, "quake_stage")
+    rows.withColumn("event_date", F.to_date("dt")).write.format("parquet").partitionBy("event_date").saveAsTable(stage.name)
+    assert stage.ensure() == []
+    with pytest.raises(ValueError):
+        stage.drop_added_columns()
+    assert stage.read().count() == rows.count()
+
+
 def test_stopped_replacement_never_shows_a_mix(spark, tiny, monkeypatch):
     raw, as_of, ts = read_table(spark, tiny, "quake_raw"), dt.date(2024, 3, 28), dt.datetime(2024, 3, 28, 2, 30)
     reference = _warehouse(spark, tiny, stage=True).stage
