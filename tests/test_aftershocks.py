@@ -45,3 +45,21 @@ def test_a_swarm_is_answered_by_its_strongest_event(spark):
     events = [(0, 4.0, 38.5, -118.0)] + [(1 + k / 10, 1.0 + k % 7 / 10, 38.5 + k % 11 / 1e4, -118.0) for k in range(40_000)]
     found = aftershock_catalog(stage_rows(spark, events)).groupBy("main_magnitude").count().collect()
     assert {r["main_magnitude"]: r["count"] for r in found} == {None: 1, 4.0: 40_000}
+
+
+def test_zones_without_end(spark, tmp_path):
+    # Made-up magnitudes: mistaken ones whose zones are the whole Earth or a large part of it.
+    events = [(0, 1.0, 10.0, 10.0), (1, 99.9, 80.0, -170.0), (2, 99.9, -45.0, 20.0), (3, 15.0, 5.0, 179.9), (4, 400.0, 1.0, 1.0), (5, 1.0, 5.0, -179.0),
+              (60_000, 2.0, -89.99, 0.0), (60_000, 99.9, 3.0, 3.0), (600_000, 27.0, 3.0, 3.0), (600_001, 14.0, 3.0, 4.0)]
+    for name, some in {"all": events, "no_400": [e for e in events if e[1] != 400.0]}.items():
+        rows = stage_rows(spark, some)
+        rows.write.parquet(str(tmp_path / name))
+        assert_same(aftershock_catalog(rows), str(tmp_path), AFTERSHOCK_CATALOG_SQL.replace("quake_stage", f"'{tmp_path}/{name}/*.parquet'"))
+
+
+def test_rows_are_shuffled_once(spark, sf001):
+    found = jobs.aftershock_catalog(spark, sf001)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    # The second one groups the few events whose zone is the whole Earth.
+    assert len(shuffles) == 2 and sum("(block" in line for line in shuffles) == 1

@@ -1,18 +1,17 @@
 """Aftershocks: the strongest earlier event whose zone and period an event falls into.
 
 Zones and periods grow with magnitude, so a plain join on a grid would compare all
-events of a swarm with each other. Events are put into nodes instead: a cube of
-3.6 km on the sphere, which knows no date line and no pole, and an hour.
-
-1. Within a node, a running maximum over time answers for all events whose zone and
-   period cover the whole node.
-2. Later hours of the same cube take the strongest event that covers all of them.
-3. Nodes are compared with nodes nearby. A pair stays open only if one holds an
-   event that is stronger than what the other's events have found by then.
-4. Events of open pairs are compared one by one, stronger ones only.
-
-The work of steps 2 and 3 depends on the cubes and hours with events, not on the
-number of events in them.
+events of a swarm with each other, or send every event to many cells. Here space and
+time are cut into blocks: cubes of 144 km, which know no date line and no pole, for
+8 days. Each row is shuffled once to its own block and to the few others that its zone
+and period touch. All further steps stay within a block, so they shuffle nothing:
+
+1. An event is listed in every ward, a cube of 14.4 km, that has events and that its
+   zone touches.
+2. In each ward, a running maximum over time knows the strongest event so far that
+   covers the whole ward to the end of the block. Weaker events are dropped.
+3. The others are compared one by one with the later events of the ward, in slots of
+   six hours.
 """
 
 from __future__ import annotations
@@ -23,16 +22,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 EARTH_KM = 6371.0
-CUBE_KM = 3.6
-#: No two points of a cube are farther apart.
-ACROSS_KM = CUBE_KM * math.sqrt(3)
+WARD_KM = 14.4
+BLOCK_WARDS = 10
+#: No point of a ward is farther from its centre. The margin is for rounding.
+HALF_KM = WARD_KM * math.sqrt(3) / 2 * 1.000001
 HOUR = 3_600_000_000
 DAY = 24 * HOUR
-#: Nodes look for partners by whole magnitudes up to this one; stronger ones are compared with every later node.
-TOP_BAND = 9
+SLOT = 6 * HOUR
+SPAN_SLOTS = 32
+SPAN = SPAN_SLOTS * SLOT
 _EVENT = ["dt", "latitude", "longitude", "magnitude"]
-_CUBE = ["cx", "cy", "cz"]
-_NODE = [*_CUBE, "hour"]
+_PLACED = [*_EVENT, "t", "x", "y", "z", "reach", "until"]
 
 
 def zone_km(magnitude: Column) -> Column:
@@ -55,54 +55,81 @@ def located(stage: DataFrame) -> DataFrame:
     return stage.where(F.col("dt").isNotNull() & finite[0] & finite[1] & finite[2] & ~((F.col("latitude") == 0) & (F.col("longitude") == 0)))
 
 
-def _events(rows: DataFrame) -> DataFrame:
-    """Distinct events with their point in space, the reach of their zone, the end of their period, and their node."""
+def _placed(rows: DataFrame) -> DataFrame:
+    """Rows with their time, their point in space, the reach of their zone and the end of their period."""
     at = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', dt)")
     lat, lon, m = F.radians("latitude"), F.radians("longitude"), F.col("magnitude")
-    return (rows.select(*_EVENT).distinct()
-            .select(*_EVENT, at.alias("t"), (EARTH_KM * F.cos(lat) * F.cos(lon)).alias("x"), (EARTH_KM * F.cos(lat) * F.sin(lon)).alias("y"),
-                    (EARTH_KM * F.sin(lat)).alias("z"), _chord(zone_km(m)).alias("reach"), (at + DAY * period_days(m)).alias("until"))
-            .withColumns({c: F.floor(F.col(c[1]) / CUBE_KM) for c in _CUBE} | {"hour": F.floor(F.col("t") / HOUR)})
-            .withColumn("covers", (F.col("reach") >= ACROSS_KM) & (F.col("until") - F.col("t") >= HOUR)))
-
-
-def _covered_hours(events: DataFrame) -> DataFrame:
-    """Rows (cube, hour, bound): the strongest event of earlier hours that covers the whole cube for the whole hour."""
-    last = events.groupBy(*_CUBE).agg(F.max("hour").alias("last"))
-    strongest = events.where("covers").groupBy(*_NODE).agg(F.max_by(F.struct("magnitude", "until"), "magnitude").alias("m"))
-    end = F.least(F.floor(F.least(F.col("m.until"), (F.col("last") + 1) * F.lit(float(HOUR))) / HOUR) - 1, F.col("last"))
-    return (strongest.join(last, _CUBE).withColumn("end", end).where("end > hour")
-            .select(*_CUBE, F.explode(F.sequence(F.col("hour") + 1, F.col("end"))).alias("hour"), F.col("m.magnitude").alias("magnitude"))
-            .groupBy(*_NODE).agg(F.max("magnitude").alias("bound")))
-
-
-def _open_pairs(nodes: DataFrame) -> DataFrame:
-    """Pairs of nodes of which the first may hold the main event of the second's events."""
-    bands = list(range(-1, TOP_BAND + 1))
-    sizes = F.array(*[_chord(zone_km(F.lit(float(b)))) + ACROSS_KM for b in bands], F.lit(4 * EARTH_KM))
-    # The formula falls a little at magnitude 6.5, so the longest period below it holds for higher bands too.
-    times = F.array(*[DAY * F.greatest(period_days(F.lit(float(b))), period_days(F.lit(6.4999999)) if b > 6 else F.lit(0.0)) + HOUR for b in bands], F.lit(1e18))
-
-    def places(df: DataFrame) -> DataFrame:
-        grid = {f"g{c}": F.floor((F.col(c) + 0.5) * CUBE_KM / F.element_at(sizes, F.col("band"))) for c in _CUBE}
-        return df.withColumns(grid | {"span": F.floor(F.col("hour") * F.lit(float(HOUR)) / F.element_at(times, F.col("band")))})
-
-    band = F.greatest(F.least(F.ceil("top"), F.lit(TOP_BAND + 1)), F.lit(-1)).cast("int") + 2
-    steps = F.array(*[F.lit(k) for k in (-1, 0, 1)])
-    main = places(nodes.select(*[F.col(c).alias(c) for c in _NODE], "top", "weak", "reach", "until").withColumn("band", band))
-    for c in _CUBE:
-        main = main.withColumn("step", F.explode(steps)).withColumn(f"g{c}", F.col(f"g{c}") + F.col("step"))
-    main = main.withColumn("step", F.explode(F.array(F.lit(0), F.lit(1)))).withColumn("span", F.col("span") + F.col("step")).drop("step")
-    main = main.withColumnsRenamed({c: f"main_{c}" for c in _NODE})
-
-    above = F.filter(F.sequence(F.lit(1), F.lit(len(bands) + 1)), lambda b: (b - 2 > F.col("bound")) | (b == len(bands) + 1))
-    after = places(nodes.select(*_NODE, "bound", F.explode(above).alias("band")))
-    same = (F.col("cx") == F.col("main_cx")) & (F.col("cy") == F.col("main_cy")) & (F.col("cz") == F.col("main_cz")) & (F.col("hour") == F.col("main_hour"))
-    apart = sum(((F.col(c) - F.col(f"main_{c}")) ** 2 for c in _CUBE), F.lit(0.0)) * CUBE_KM ** 2
-    return (main.join(after, ["band", "gcx", "gcy", "gcz", "span"])
-            .where((F.col("hour") >= F.col("main_hour")) & (F.col("hour") * F.lit(float(HOUR)) <= F.col("until"))
-                   & (apart <= (F.col("reach") + ACROSS_KM) ** 2) & (F.when(same, F.col("weak")).otherwise(F.col("top")) > F.col("bound")))
-            .select(*_NODE, *[f"main_{c}" for c in _NODE], "bound", same.alias("same")))
+    return rows.select("*", at.alias("t"), (EARTH_KM * F.cos(lat) * F.cos(lon)).alias("x"), (EARTH_KM * F.cos(lat) * F.sin(lon)).alias("y"),
+                       (EARTH_KM * F.sin(lat)).alias("z"), _chord(zone_km(m)).alias("reach"), (at + DAY * period_days(m)).alias("until"))
+
+
+def _worldwide(placed: DataFrame) -> DataFrame:
+    """One row with the periods of events whose zone is the whole Earth, which only mistaken magnitudes above 26 have.
+
+    Equal magnitudes with periods that overlap are one entry.
+    """
+    lasting = F.floor(F.col("t") / (F.col("until") - F.col("t")))
+    return (placed.where((F.col("magnitude") > 26) & (F.col("reach") > 2 * EARTH_KM))
+            .groupBy("magnitude", lasting.alias("turn")).agg(F.min("t").alias("start"), F.max("until").alias("until"))
+            .agg(F.collect_list(F.struct("magnitude", "start", "until")).alias("worldwide")))
+
+
+def _square(x: Column) -> Column:
+    return x * x
+
+
+def _off(cube: dict[str, Column], size: float) -> Column:
+    """Square of the distance between x, y, z and a cube."""
+    return sum((_square(F.greatest(i * size - F.col(c), F.col(c) - (i + 1) * size, F.lit(0.0))) for c, i in cube.items()), F.lit(0.0))
+
+
+def _blocks(placed: DataFrame) -> DataFrame:
+    """Each row in its own block, and in every other block that its zone and period touch, there without id."""
+    size = WARD_KM * BLOCK_WARDS
+    local = F.col("reach") <= 2 * EARTH_KM
+    reach = F.when(local, F.col("reach") + 0.01).otherwise(0.01)
+    out = placed.crossJoin(F.broadcast(placed.agg(F.max("t").alias("last"))))
+    cube = {c: F.col(f"b{c}") for c in "xyz"}
+    home = F.col("span") == F.floor(F.col("t") / SPAN)
+    block, near, far = F.col("span"), F.lit(0.0), F.lit(0.0)
+    for c, i in cube.items():
+        out = out.withColumn(f"b{c}", F.explode(F.sequence(F.floor((F.col(c) - reach) / size), F.floor((F.col(c) + reach) / size))))
+        near += _square(F.greatest(i * size, -(i + 1) * size, F.lit(0.0)))
+        far += _square(F.greatest(-i * size, (i + 1) * size))
+        home &= i == F.floor(F.col(c) / size)
+        block = block * 128 + i + 64
+    on_surface = (near <= (EARTH_KM + 1) ** 2) & (far >= (EARTH_KM - 1) ** 2)
+    until = F.when(local, F.least("until", F.col("last").cast("double"))).otherwise(F.col("t"))
+    return (out.where(on_surface & (_off(cube, size) <= _square(reach)))
+            .withColumn("span", F.explode(F.sequence(F.floor(F.col("t") / SPAN), F.floor(until / SPAN))))
+            .select(block.alias("block"), F.when(home, F.struct("id")).alias("row"), *_EVENT))
+
+
+def _in_wards(blocks: DataFrame) -> DataFrame:
+    """Distinct events by block and ward, with the rows of those at home there.
+
+    bound is the greatest magnitude of the earlier events that cover the ward to the
+    end of the block. Events that can't be the strongest for any event are left out.
+    """
+    events = _placed(blocks.groupBy("block", *_EVENT).agg(F.collect_list("row").alias("rows")))
+    own = F.lit(0)
+    for c in "xyz":
+        own = own * 1024 + F.floor(F.col(c) / WARD_KM) + 512
+    lived_in = F.collect_set(F.when(F.size("rows") > 0, F.col("own"))).over(Window.partitionBy("block"))
+    listed = events.withColumn("own", own).withColumn("wards", lived_in).withColumn("ward", F.explode("wards")).drop("wards")
+    cube = {c: F.shiftright("ward", k).bitwiseAND(F.lit(1023)) - 512 for c, k in zip("xyz", (20, 10, 0))}
+    away = sum((_square((i + 0.5) * WARD_KM - F.col(c)) for c, i in cube.items()), F.lit(0.0))
+    span_end = (F.shiftright("block", 21) + 1) * SPAN
+    covers = (F.col("reach") >= HALF_KM) & (away <= _square(F.col("reach") - HALF_KM)) & (F.col("until") >= span_end)
+    at_home = F.col("ward") == F.col("own")
+    listed = (listed.where(at_home | (_off(cube, WARD_KM) <= _square(F.col("reach") + 0.01)))
+              .select("block", "ward", *_PLACED, covers.alias("covers"), span_end.alias("span_end"),
+                      F.when(at_home & (F.size("rows") > 0), F.col("rows")).alias("rows")))
+    before = Window.partitionBy("block", "ward").orderBy("t").rangeBetween(Window.unboundedPreceding, -1)
+    return (listed.withColumns({"bound": F.max(F.when(F.col("covers"), F.col("magnitude"))).over(before),
+                                "last": F.max(F.when(F.col("rows").isNotNull(), F.col("t"))).over(Window.partitionBy("block", "ward"))})
+            .withColumn("leads", F.coalesce(F.col("last") > F.col("t"), F.lit(False)) & (F.col("bound").isNull() | (F.col("magnitude") > F.col("bound"))))
+            .where(F.col("leads") | F.col("rows").isNotNull()))
 
 
 def aftershock_catalog(stage: DataFrame) -> DataFrame:
@@ -112,24 +139,38 @@ def aftershock_catalog(stage: DataFrame) -> DataFrame:
     lies within its zone. main_magnitude is the greatest magnitude of the events that
     it follows; NULL marks an independent event. Copies of a row change nothing.
     """
-    rows = located(stage)
-    events = _events(rows)
-    before = Window.partitionBy(*_NODE).orderBy("t").rangeBetween(Window.unboundedPreceding, -1)
-    running = events.withColumn("running", F.max(F.when(F.col("covers"), F.col("magnitude"))).over(before))
-    known = running.join(_covered_hours(events), _NODE, "left").withColumn("found", F.greatest("running", "bound", "magnitude"))
-
-    nodes = known.groupBy(*_NODE).agg(F.max("magnitude").alias("top"), F.max(F.when(~F.col("covers"), F.col("magnitude"))).alias("weak"),
-                                      F.max("reach").alias("reach"), F.max("until").alias("until"), F.min("found").alias("bound"))
-    mains = events.select(*[F.col(c).alias(f"main_{c}") for c in [*_NODE, "t", "x", "y", "z", "magnitude"]], "reach", "until", "covers")
-    stronger = (_open_pairs(nodes).join(mains, [f"main_{c}" for c in _NODE])
-                .where((F.col("main_magnitude") > F.col("bound")) & ~(F.col("same") & F.col("covers"))).drop("bound", "covers", "same", *[f"main_{c}" for c in _NODE]))
-    apart = sum(((F.col(c) - F.col(f"main_{c}")) ** 2 for c in "xyz"), F.lit(0.0))
-    closer = (stronger.join(known.select(*_NODE, *_EVENT, "t", "x", "y", "z", "found"), _NODE)
-              .where((F.col("main_magnitude") > F.col("found")) & (F.col("t") > F.col("main_t")) & (F.col("t") <= F.col("until")) & (apart <= F.col("reach") ** 2))
-              .groupBy(*_EVENT).agg(F.max("main_magnitude").alias("closer")))
-    best = F.coalesce("closer", F.when(F.col("found") > F.col("magnitude"), F.col("found")))
-    answers = known.select(*_EVENT, "found").join(closer, _EVENT, "left").select(*_EVENT, best.alias("main_magnitude"))
-    return rows.select("id", *_EVENT).join(answers, _EVENT, "left").select("id", "dt", "magnitude", "main_magnitude")
+    placed = _placed(located(stage).select("id", *_EVENT))
+    partitions = int(stage.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    listed = _in_wards(_blocks(placed).repartition(partitions, "block"))
+
+    own = F.floor(F.col("t") / SLOT)
+    begin = F.greatest(own, F.floor(F.col("span_end") / SLOT) - SPAN_SLOTS)
+    end = F.when(F.col("leads"), F.floor(F.least(F.col("until"), F.col("last").cast("double")) / SLOT)).otherwise(own)
+    main = F.struct(*[F.col(c) for c in ("magnitude", "t", "x", "y", "z", "reach", "until")])
+    found = F.greatest("bound", "magnitude")
+    event = F.struct("rows", "dt", "magnitude", "t", "x", "y", "z", found.alias("found"))
+    here = F.col("rows").isNotNull() & (F.col("slot") == own)
+    slots = (listed.withColumn("slot", F.explode(F.when(begin <= end, F.sequence(begin, end)).otherwise(F.array(own))))
+             .groupBy("block", "ward", "slot")
+             .agg(F.collect_list(F.when(F.col("leads"), main)).alias("mains"),
+                  F.collect_list(F.when(here, event)).alias("events"), F.min(F.when(here, found)).alias("least"))
+             .where(F.size("events") > 0))
+    useful = slots.withColumn("mains", F.filter("mains", lambda m: m["magnitude"] > F.col("least")))
+
+    e, m = F.col("event"), F.col("main")
+    apart = sum((_square(e[c] - m[c]) for c in "xyz"), F.lit(0.0))
+    follows = (m["magnitude"] > e["found"]) & (e["t"] > m["t"]) & (e["t"] <= m["until"]) & (apart <= _square(m["reach"]))
+    # An empty main keeps the events that follow none of the others.
+    pairs = (useful.select("block", "ward", "slot", F.concat(F.array(F.lit(None).cast(slots.schema["mains"].dataType.elementType)), "mains").alias("mains"),
+                           F.posexplode("events").alias("pos", "event"))
+             .select("block", "ward", "slot", "pos", "event", F.explode("mains").alias("main")).where(m.isNull() | follows))
+    answers = (pairs.groupBy("block", "ward", "slot", "pos").agg(F.first("event").alias("event"), F.max(m["magnitude"]).alias("closer"))
+               .crossJoin(F.broadcast(_worldwide(placed))))
+    lasting = F.filter("worldwide", lambda w: (e["t"] > w["start"]) & (e["t"] <= w["until"]))
+    best = F.greatest(e["found"], "closer", F.array_max(F.transform(lasting, lambda w: w["magnitude"])))
+    return (answers.select(e["dt"].alias("dt"), e["magnitude"].alias("magnitude"), F.when(best > e["magnitude"], best).alias("main_magnitude"),
+                           F.explode(e["rows"]).alias("row"))
+            .select("row.id", "dt", "magnitude", "main_magnitude"))
 
 
 # Every pair compared: right for small tables.
