@@ -63,3 +63,8 @@ def test_rows_are_shuffled_once(spark, sf001):
     shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
     # The second one groups the few events whose zone is the whole Earth.
     assert len(shuffles) == 2 and sum("(block" in line for line in shuffles) == 1
+
+
+def test_negative_zero_stays(spark):
+    found = aftershock_catalog(stage_rows(spark, [(0, 0.0, 1.0, 1.0), (0, -0.0, 1.0, 1.0)])).orderBy("id").collect()
+    assert [str(r["magnitude"]) for r in found] == ["0.0", "-0.0"]

@@ -74,17 +74,16 @@ def _worldwide(placed: DataFrame) -> DataFrame:
             .agg(F.collect_list(F.struct("magnitude", "start", "until")).alias("worldwide")))
 
 
-def _square(x: Column) -> Column:
-    return x * x
-
-
 def _off(cube: dict[str, Column], size: float) -> Column:
     """Square of the distance between x, y, z and a cube."""
-    return sum((_square(F.greatest(i * size - F.col(c), F.col(c) - (i + 1) * size, F.lit(0.0))) for c, i in cube.items()), F.lit(0.0))
+    return sum((F.greatest(i * size - F.col(c), F.col(c) - (i + 1) * size, F.lit(0.0)) ** 2 for c, i in cube.items()), F.lit(0.0))
 
 
 def _blocks(placed: DataFrame) -> DataFrame:
-    """Each row in its own block, and in every other block that its zone and period touch, there without id."""
+    """Each row in its own block, and in every other block that its zone and period touch, there without row.
+
+    row has what grouping would lose: the id, and the sign of a magnitude of zero.
+    """
     size = WARD_KM * BLOCK_WARDS
     local = F.col("reach") <= 2 * EARTH_KM
     reach = F.when(local, F.col("reach") + 0.01).otherwise(0.01)
@@ -94,15 +93,15 @@ def _blocks(placed: DataFrame) -> DataFrame:
     block, near, far = F.col("span"), F.lit(0.0), F.lit(0.0)
     for c, i in cube.items():
         out = out.withColumn(f"b{c}", F.explode(F.sequence(F.floor((F.col(c) - reach) / size), F.floor((F.col(c) + reach) / size))))
-        near += _square(F.greatest(i * size, -(i + 1) * size, F.lit(0.0)))
-        far += _square(F.greatest(-i * size, (i + 1) * size))
+        near += F.greatest(i * size, -(i + 1) * size, F.lit(0.0)) ** 2
+        far += F.greatest(-i * size, (i + 1) * size) ** 2
         home &= i == F.floor(F.col(c) / size)
         block = block * 128 + i + 64
     on_surface = (near <= (EARTH_KM + 1) ** 2) & (far >= (EARTH_KM - 1) ** 2)
     until = F.when(local, F.least("until", F.col("last").cast("double"))).otherwise(F.col("t"))
-    return (out.where(on_surface & (_off(cube, size) <= _square(reach)))
+    return (out.where(on_surface & (_off(cube, size) <= reach ** 2))
             .withColumn("span", F.explode(F.sequence(F.floor(F.col("t") / SPAN), F.floor(until / SPAN))))
-            .select(block.alias("block"), F.when(home, F.struct("id")).alias("row"), *_EVENT))
+            .select(block.alias("block"), F.when(home, F.struct("id", "magnitude")).alias("row"), *_EVENT))
 
 
 def _in_wards(blocks: DataFrame) -> DataFrame:
@@ -118,11 +117,11 @@ def _in_wards(blocks: DataFrame) -> DataFrame:
     lived_in = F.collect_set(F.when(F.size("rows") > 0, F.col("own"))).over(Window.partitionBy("block"))
     listed = events.withColumn("own", own).withColumn("wards", lived_in).withColumn("ward", F.explode("wards")).drop("wards")
     cube = {c: F.shiftright("ward", k).bitwiseAND(F.lit(1023)) - 512 for c, k in zip("xyz", (20, 10, 0))}
-    away = sum((_square((i + 0.5) * WARD_KM - F.col(c)) for c, i in cube.items()), F.lit(0.0))
+    away = sum((((i + 0.5) * WARD_KM - F.col(c)) ** 2 for c, i in cube.items()), F.lit(0.0))
     span_end = (F.shiftright("block", 21) + 1) * SPAN
-    covers = (F.col("reach") >= HALF_KM) & (away <= _square(F.col("reach") - HALF_KM)) & (F.col("until") >= span_end)
+    covers = (F.col("reach") >= HALF_KM) & (away <= (F.col("reach") - HALF_KM) ** 2) & (F.col("until") >= span_end)
     at_home = F.col("ward") == F.col("own")
-    listed = (listed.where(at_home | (_off(cube, WARD_KM) <= _square(F.col("reach") + 0.01)))
+    listed = (listed.where(at_home | (_off(cube, WARD_KM) <= (F.col("reach") + 0.01) ** 2))
               .select("block", "ward", *_PLACED, covers.alias("covers"), span_end.alias("span_end"),
                       F.when(at_home & (F.size("rows") > 0), F.col("rows")).alias("rows")))
     before = Window.partitionBy("block", "ward").orderBy("t").rangeBetween(Window.unboundedPreceding, -1)
@@ -158,8 +157,8 @@ def aftershock_catalog(stage: DataFrame) -> DataFrame:
     useful = slots.withColumn("mains", F.filter("mains", lambda m: m["magnitude"] > F.col("least")))
 
     e, m = F.col("event"), F.col("main")
-    apart = sum((_square(e[c] - m[c]) for c in "xyz"), F.lit(0.0))
-    follows = (m["magnitude"] > e["found"]) & (e["t"] > m["t"]) & (e["t"] <= m["until"]) & (apart <= _square(m["reach"]))
+    apart = sum(((e[c] - m[c]) ** 2 for c in "xyz"), F.lit(0.0))
+    follows = (m["magnitude"] > e["found"]) & (e["t"] > m["t"]) & (e["t"] <= m["until"]) & (apart <= m["reach"] ** 2)
     # An empty main keeps the events that follow none of the others.
     pairs = (useful.select("block", "ward", "slot", F.concat(F.array(F.lit(None).cast(slots.schema["mains"].dataType.elementType)), "mains").alias("mains"),
                            F.posexplode("events").alias("pos", "event"))
@@ -168,9 +167,9 @@ def aftershock_catalog(stage: DataFrame) -> DataFrame:
                .crossJoin(F.broadcast(_worldwide(placed))))
     lasting = F.filter("worldwide", lambda w: (e["t"] > w["start"]) & (e["t"] <= w["until"]))
     best = F.greatest(e["found"], "closer", F.array_max(F.transform(lasting, lambda w: w["magnitude"])))
-    return (answers.select(e["dt"].alias("dt"), e["magnitude"].alias("magnitude"), F.when(best > e["magnitude"], best).alias("main_magnitude"),
+    return (answers.select(e["dt"].alias("dt"), F.when(best > e["magnitude"], best).alias("main_magnitude"),
                            F.explode(e["rows"]).alias("row"))
-            .select("row.id", "dt", "magnitude", "main_magnitude"))
+            .select("row.id", "dt", "row.magnitude", "main_magnitude"))
 
 
 # Every pair compared: right for small tables.
